@@ -6,17 +6,15 @@ are keyword arguments with the values of the standard evaluation. Jobs that
 must write tables write them under a fresh folder in the session's shared
 checkpoint location and return what they wrote.
 
-Beside this module, ``<name>.sql`` files hold reference SQL (DuckDB dialect,
-over the stored tables registered as views under their names) that states
-what a query returns; ``reference_sql`` loads them for the tests.
+Beside this module, ``reference`` holds reference SQL (DuckDB dialect, over
+the stored tables registered as views under their names) that states what a
+query returns; the tests compare the two.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from importlib import resources
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -385,5 +383,5 @@ def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL text, for the queries that have one."""
-    folder = resources.files(__name__)
-    return {p.name[:-4]: p.read_text(encoding="utf-8") for p in folder.iterdir() if p.name.endswith(".sql")}
+    from strata.catalog.reference import SQL
+    return dict(SQL)

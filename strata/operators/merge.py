@@ -28,7 +28,7 @@ def exclude_quarantined(bronze: DataFrame, quarantine: DataFrame, table: str,
     """Drop landed rows the quarantine lists for ``table``, whatever the entry's status."""
     listed = (quarantine.where(F.col("bronze_table") == F.lit(table))
               .select(F.col("ingestion_id").alias(id_col)))
-    return bronze.join(listed, id_col, "left_anti")
+    return bronze.join(listed, id_col, "left_anti").select(*bronze.columns)
 
 
 def candidates(bronze: DataFrame, quarantine: DataFrame, entity: Entity) -> DataFrame:
@@ -77,7 +77,7 @@ def newer_than_target(incoming: DataFrame, target: DataFrame, key: str,
 
 def merge_upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Insert new keys, replace matched rows, never delete."""
-    kept = target.join(changes.select(key), key, "left_anti")
+    kept = target.join(changes.select(key), key, "left_anti").select(*target.columns)
     return kept.unionByName(changes.select(*target.columns))
 
 
