@@ -29,12 +29,15 @@ from strata.operators.merge import (exclude_quarantined as _exclude, latest_per_
 from strata.operators.validate import typed_projection as _typed, validate as _validate
 from strata.operators.validate import validate_all
 from strata.plans import checks as CK
+from strata.plans import jobs as J
 from strata.plans.layers import Layers
+from strata.plans.store import WarehouseStore
 from strata.session import new_run_dir
 from strata.sources import landing as L
 from strata.sources.tables import (read_all_bronze, read_bronze, read_pipeline_runs, read_quarantine,
                                    read_source)
 from strata.spec import ENTITIES
+from strata.streaming import jobs as S
 
 UTC = dt.timezone.utc
 # Evaluation settings of the standard scheduled run.
@@ -379,6 +382,131 @@ def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
     return L.high_water_marks(read_all_bronze(spark, folder))
 
 
+# ---------------------------------------------------------------- jobs that write
+
+def _store(spark: SparkSession, folder: str, label: str) -> WarehouseStore:
+    """A fresh writable warehouse under the shared checkpoint folder, seeded with ``folder``'s tables."""
+    return WarehouseStore(spark, new_run_dir(spark, label), seed=folder)
+
+
+def _run(label: str, now: dt.datetime) -> J.Run:
+    return J.Run(run_id=f"scheduled__{now.isoformat()}", now=now, dag_id=label)
+
+
+def _ingest_query(name: str):
+    def query(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+        return J.ingest(_store(spark, folder, f"ingest_{name}"), name, _run(f"ingest_{name}", now))
+    query.__name__ = f"ingest_{name}"
+    query.__doc__ = f"Land {name.replace('_', ' ')} changed since the log's high-water mark and advance the mark."
+    return query
+
+
+ingest_customers = _ingest_query("customers")
+ingest_products = _ingest_query("products")
+ingest_orders = _ingest_query("orders")
+ingest_order_items = _ingest_query("order_items")
+ingest_shipments = _ingest_query("shipments")
+
+
+def land_bronze(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Append every product row, encoded, to the products log as one batch; return what landed."""
+    store = _store(spark, folder, "land_bronze")
+    rows = store.source("products")
+    encoded = rows.select("id", "updated_at", L.encode_payload(rows).alias("payload"))
+    landed, _, _ = J.land_batch(store, "products", _run("land_bronze", now).batch("land_products"), encoded, now)
+    return landed
+
+
+def _screen_query(name: str):
+    def query(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+        return J.screen(_store(spark, folder, f"screen_{name}"), name, _run(f"ingest_{name}", now))
+    query.__name__ = f"screen_{name}"
+    query.__doc__ = f"Validate new {name.replace('_', ' ')} landings, quarantine rejects, advance the mark."
+    return query
+
+
+screen_customers = _screen_query("customers")
+screen_products = _screen_query("products")
+screen_orders = _screen_query("orders")
+screen_order_items = _screen_query("order_items")
+screen_shipments = _screen_query("shipments")
+
+
+def quarantine_append(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """The whole quarantine after adding every not-yet-listed reject of the five logs as open."""
+    store = _store(spark, folder, "quarantine_append")
+    run = _run("quarantine_append", now)
+    quarantine = store.quarantine()
+    base = J.next_quarantine_id(quarantine)
+    for name in ENTITIES:
+        rows = J.quarantine_rows(J.new_rejects(store.log(name), quarantine, name), name, base, 0, now,
+                                 run.source_system)
+        store.append_quarantine(run.batch(f"append_{name}"), rows)
+    return store.quarantine()
+
+
+def quarantine_resolve(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """The whole quarantine after superseding open entries whose record later landed valid."""
+    return J.resolve_quarantine(_store(spark, folder, "quarantine_resolve"), _run("quarantine_resolve", now))
+
+
+def transform_dimensions(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Refresh customer and product silver, extend history, rewrite the dimensions; dim_customer."""
+    return J.transform_dimensions(_store(spark, folder, "transform_dimensions"), _run("transform_dimensions", now))
+
+
+def transform_orders(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Merge order and line silver, rewrite both facts; fct_order_items.
+
+    Dimensions and shipments are refreshed first, as their own jobs would have.
+    """
+    store = _store(spark, folder, "transform_orders")
+    run = _run("transform_orders", now)
+    J.transform_dimensions(store, run)
+    J.refresh_silver(store, "shipments", run)
+    return J.transform_orders(store, run)
+
+
+def transform_shipments(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Merge shipment silver and bring new shipments into the order fact; silver_shipments."""
+    store = _store(spark, folder, "transform_shipments")
+    run = _run("transform_shipments", now)
+    J.refresh_silver(store, "orders", run)
+    J.refresh_history(store, run)
+    return J.transform_shipments(store, run)
+
+
+def full_refresh(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Rebuild every silver, history and gold table from the whole logs; row count per table."""
+    return J.full_refresh(_store(spark, folder, "full_refresh"), _run("full_refresh", now))
+
+
+def warehouse_cycle(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """One whole cycle over the warehouse; row count per written table afterwards."""
+    return J.warehouse_cycle(_store(spark, folder, "warehouse_cycle"), _run("warehouse_cycle", now))
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_validate(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """The quarantine entries added by validating the five logs as streams."""
+    store = _store(spark, folder, "stream_validate")
+    S.validate_stream(store, folder, new_run_dir(spark, "stream_validate_checkpoint"), now)
+    return S.stream_added(store)
+
+
+def stream_upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders kept current from the orders log read as a stream."""
+    store = _store(spark, folder, "stream_upsert_orders")
+    return S.upsert_stream(store, folder, new_run_dir(spark, "stream_upsert_checkpoint"), "orders")
+
+
+def stream_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer history extended from the customers log read as a stream."""
+    store = _store(spark, folder, "stream_customer_history")
+    return S.history_stream(store, folder, new_run_dir(spark, "stream_history_checkpoint"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def reference_sql() -> dict[str, str]:

@@ -65,6 +65,12 @@ def unique_checks(tables: dict[str, DataFrame], layers: Layers, with_sources: bo
     return Q.union_all(parts)
 
 
+RELATION_TABLES = [("fct_orders", "dim_customer"), ("fct_order_items", "dim_customer"),
+                   ("fct_order_items", "dim_product"), ("fct_order_items", "fct_orders"),
+                   ("fct_orders", "dim_date"), ("fct_order_items", "dim_date")]
+CONSTRAINED = ("silver_orders", "silver_products", "silver_order_items", "silver_shipments")
+
+
 def relationship_checks(tables: dict[str, DataFrame], layers: Layers, with_sources: bool = True) -> DataFrame:
     gold = [("fct_orders", "customer_sk", "dim_customer", "customer_sk"),
             ("fct_order_items", "customer_sk", "dim_customer", "customer_sk"),
@@ -105,17 +111,32 @@ def constraint_checks(tables: dict[str, DataFrame], layers: Layers, with_bookkee
     return Q.union_all(parts)
 
 
-def quality_report(layers: Layers, tables: tuple[str, ...] | None = None, with_sources: bool = True) -> DataFrame:
-    """Every declared check with its failures and ``passed``."""
-    built = gold_and_silver(layers, tables)
-    nn = not_null_checks(built).select("table_name", "column_name", F.lit("not_null").alias("check"), "failures")
-    un = unique_checks(built, layers, with_sources).select(
+def quality_report_of(built: dict[str, DataFrame], layers, with_sources: bool = True) -> DataFrame:
+    """Every declared check over the given tables with its failures and ``passed``.
+
+    ``with_sources`` adds the checks on the quarantine, the run log and the
+    operational tables.
+    """
+    parts = []
+    if built:
+        parts.append(not_null_checks(built).select("table_name", "column_name",
+                                                   F.lit("not_null").alias("check"), "failures"))
+    parts.append(unique_checks(built, layers, with_sources).select(
         "table_name", F.col("column_names").alias("column_name"), F.lit("unique").alias("check"), "failures")
-    rel = relationship_checks(built, layers, with_sources).select(
-        F.substring_index("child", ".", 1).alias("table_name"),
-        F.substring_index("child", ".", -1).alias("column_name"),
-        F.lit("relationships").alias("check"), "failures")
-    con = constraint_checks(built, layers, with_sources).select(
-        "table_name", F.lit(None).cast("string").alias("column_name"), F.col("check_name").alias("check"),
-        "failures")
-    return Q.union_all([nn, un, rel, con]).withColumn("passed", F.col("failures") == 0)
+        if (with_sources or any(t in built for t in SILVER_KEYS) or built) else None)
+    rel_gold = any(c in built and p in built for c, p in RELATION_TABLES)
+    if with_sources or rel_gold:
+        parts.append(relationship_checks(built, layers, with_sources).select(
+            F.substring_index("child", ".", 1).alias("table_name"),
+            F.substring_index("child", ".", -1).alias("column_name"),
+            F.lit("relationships").alias("check"), "failures"))
+    if with_sources or any(t in built for t in CONSTRAINED):
+        parts.append(constraint_checks(built, layers, with_sources).select(
+            "table_name", F.lit(None).cast("string").alias("column_name"), F.col("check_name").alias("check"),
+            "failures"))
+    return Q.union_all([p for p in parts if p is not None]).withColumn("passed", F.col("failures") == 0)
+
+
+def quality_report(layers: Layers, tables: tuple[str, ...] | None = None, with_sources: bool = True) -> DataFrame:
+    """Every declared check of the built models with pass or fail."""
+    return quality_report_of(gold_and_silver(layers, tables), layers, with_sources)
