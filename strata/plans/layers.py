@@ -36,7 +36,7 @@ class Layers:
             if stage and self.stage_dir:
                 path = os.path.join(self.stage_dir, name)
                 df.write.mode("overwrite").parquet(path)
-                df = self.spark.read.parquet(path)
+                df = self.spark.read.schema(df.schema).parquet(path)
             self._built[name] = df
         return self._built[name]
 

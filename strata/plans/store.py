@@ -223,7 +223,7 @@ class WarehouseStore:
             version = existing[-1] + 1
         path = os.path.join(self._dir(name), f"v={version}")
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def run_version(now: dt.datetime) -> int:

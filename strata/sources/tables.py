@@ -56,14 +56,31 @@ def read_pipeline_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _project(spark.read.parquet(table_path(folder, "pipeline_runs")), PIPELINE_RUNS_SCHEMA)
 
 
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame scans."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a CPU-heavy input that arrives in fewer partitions than cores.
 
-    A landing log stored as one small file scans as a single task; parsing
-    its payloads then runs on one core. Large inputs already scan as many
-    tasks and pass through untouched, so this never adds a shuffle at scale.
+    A landing log stored as one file scans as a single task; parsing its
+    payloads then runs on one core. Inputs of at least ``SPREAD_MIN_BYTES``
+    that scan as fewer tasks than there are cores are spread; large inputs
+    already scan as many tasks and tiny ones are not worth a shuffle, so at
+    scale this never adds one.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() < parallelism and input_bytes(df) >= SPREAD_MIN_BYTES:
         return df.repartition(parallelism)
     return df
