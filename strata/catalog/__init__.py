@@ -413,7 +413,7 @@ def land_bronze(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> D
     store = _store(spark, folder, "land_bronze")
     rows = store.source("products")
     encoded = rows.select("id", "updated_at", L.encode_payload(rows).alias("payload"))
-    landed, _, _ = J.land_batch(store, "products", _run("land_bronze", now).batch("land_products"), encoded, now)
+    landed, _, _, _ = J.land_batch(store, "products", _run("land_bronze", now).batch("land_products"), encoded, now)
     return landed
 
 

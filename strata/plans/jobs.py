@@ -99,19 +99,49 @@ def _landed_view(rows: DataFrame) -> DataFrame:
                        "ingestion_id", "ingested_at", "payload")
 
 
-def land_batch(store: WarehouseStore, name: str, batch: str, rows: DataFrame, landed_at: dt.datetime):
+def landing_state(store: WarehouseStore, name: str, source_system: str, exclude_batch: str | None = None):
+    """(landed_through, last_ingestion_id) of a log without scanning all of it.
+
+    The latest ingestion mark records both after every landed batch. Only
+    batches no mark accounts for (a batch written by a run that stopped
+    before recording its mark) and, before any mark exists, the seed log are
+    read; their newest ``updated_at`` and largest id are folded in.
+    """
+    recorded_ts, recorded_id = store.mark("ingestion", source_system, name)
+    covered = store.covered_batches("ingestion", name)
+    loose = [b for b in store.log_batches(name) if b not in covered and b != exclude_batch]
+    parts = [store.log_batches_rows(name, loose)]
+    if recorded_id is None:
+        parts.append(store.seed_log(name))
+    parts = [p for p in parts if p is not None]
+    through, last = recorded_ts, recorded_id
+    if parts:
+        state = L.log_state(reduce(DataFrame.unionByName, parts)).first()
+        if state["landed_through"] is not None:
+            through = max(filter(None, [through, state["landed_through"]]))
+        if state["last_ingestion_id"] is not None:
+            last = max(filter(None, [last, state["last_ingestion_id"]]))
+    return through, last
+
+
+def land_batch(store: WarehouseStore, name: str, batch: str, rows: DataFrame, landed_at: dt.datetime,
+               last_id: int | None = None):
     """Append encoded rows (``id``, ``updated_at``, ``payload``) as one batch of a log.
 
-    Returns (landed rows as written, row count, greatest updated_at).
+    ``last_id`` is the log's largest landing id (read from the log when not
+    given). Returns (landed rows as written, row count, greatest updated_at,
+    largest landing id written).
     """
-    earlier = store.log(name, exclude_batch=batch)
-    base = L.next_base_id(earlier)
-    landed = L.land(rows, base, landed_at)
+    if last_id is None:
+        last_id = L.next_base_id(store.log(name, exclude_batch=batch)) - 1
+    landed = L.land(rows, last_id + 1, landed_at)
     obs = Observation(f"land_{name}_{batch}")
-    landed = landed.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("mark"))
+    landed = landed.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("mark"),
+                            F.max("ingestion_id").alias("last"))
     store.append_log(name, batch, landed)
     stats = obs.get
-    return _landed_view(store.log_batch(name, batch)), stats.get("rows", 0) or 0, stats.get("mark")
+    return (_landed_view(store.log_batch(name, batch)), stats.get("rows", 0) or 0, stats.get("mark"),
+            stats.get("last"))
 
 
 def ingest(store: WarehouseStore, name: str, run: Run) -> DataFrame:
@@ -119,13 +149,15 @@ def ingest(store: WarehouseStore, name: str, run: Run) -> DataFrame:
     task = f"ingest_{name}.{run.source_system}"
     batch = run.batch(task)
     with Attempt(store, run, task, "ingestion", name) as attempt:
-        mark = L.log_state(store.log(name, exclude_batch=batch)).first()["landed_through"]
+        mark, last_id = landing_state(store, name, run.source_system, exclude_batch=batch)
         changed = L.extract(store.source(name), mark)
         encoded = changed.select("id", "updated_at", L.encode_payload(changed).alias("payload"))
-        landed, count, new_mark = land_batch(store, name, batch, encoded, run.now)
+        landed, count, batch_mark, batch_last = land_batch(store, name, batch, encoded, run.now, last_id or 0)
+        new_mark = max(filter(None, [mark, batch_mark]), default=None)
         if count:
-            store.set_mark(batch, "ingestion", run.source_system, name, mark_ts=new_mark)
-        attempt.finish(rows_extracted=count, rows_loaded=count, watermark=new_mark or mark)
+            store.set_mark(batch, "ingestion", run.source_system, name, mark_ts=new_mark,
+                           mark_num=max(filter(None, [last_id, batch_last])), covers=batch)
+        attempt.finish(rows_extracted=count, rows_loaded=count, watermark=new_mark)
     return landed
 
 
@@ -171,7 +203,8 @@ def screen(store: WarehouseStore, name: str, run: Run) -> DataFrame:
         inspected = inspected.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("ingestion_id").alias("last"))
         quarantine = store.quarantine(exclude_batch=batch)
         flagged = validate(inspected, ENTITIES[name])
-        listed = quarantine.where(F.col("bronze_table") == name).select("ingestion_id")
+        listed = (quarantine.where((F.col("bronze_table") == name) & (F.col("ingestion_id") > F.lit(floor)))
+                  .select("ingestion_id"))
         fresh = flagged.join(listed, "ingestion_id", "left_anti")
         rows = quarantine_rows(fresh, name, next_quarantine_id(quarantine), floor, run.now, run.source_system)
         rejected_obs = Observation(f"reject_{name}_{batch}")
@@ -234,7 +267,8 @@ def refresh_history(store: WarehouseStore, run: Run, full: bool = False) -> Data
         fresh = cands.where(F.col("ingested_at") > F.lit(landed_through))
         history = extend_history(store.table("customer_history"), fresh, CUSTOMERS.key)
     written = store.write_table("customer_history", history, run.version)
-    newest = log.agg(F.max("ingested_at").alias("m")).first()["m"]
+    recent = log if landed_through is None else log.where(F.col("ingested_at") > F.lit(landed_through))
+    newest = recent.agg(F.max("ingested_at").alias("m")).first()["m"] or landed_through
     store.set_mark(run.batch("snapshot"), "snapshot", run.source_system, CUSTOMERS.name, mark_ts=newest)
     return written
 

@@ -36,7 +36,8 @@ from strata.spec import BRONZE_SCHEMA, ENTITIES, PIPELINE_RUNS_SCHEMA, QUARANTIN
 MARKS_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()), T.StructField("source_system", T.StringType()),
     T.StructField("resource", T.StringType()), T.StructField("mark_ts", T.TimestampType()),
-    T.StructField("mark_num", T.LongType()), T.StructField("recorded_at", T.TimestampType())])
+    T.StructField("mark_num", T.LongType()), T.StructField("recorded_at", T.TimestampType()),
+    T.StructField("covers", T.StringType())])
 RESOLUTION_SCHEMA = T.StructType([
     T.StructField("quarantine_id", T.LongType()), T.StructField("status", T.StringType()),
     T.StructField("resolved_at", T.TimestampType())])
@@ -172,10 +173,39 @@ class WarehouseStore:
 
     def set_mark(self, batch: str, stage: str, source_system: str, resource: str,
                  mark_ts: dt.datetime | None = None, mark_num: int | None = None,
-                 recorded_at: dt.datetime | None = None) -> None:
-        row = [(stage, source_system, resource, mark_ts, mark_num, recorded_at or dt.datetime.now(dt.timezone.utc))]
+                 recorded_at: dt.datetime | None = None, covers: str | None = None) -> None:
+        """Record a mark; ``covers`` names the log batch whose landing it accounts for."""
+        row = [(stage, source_system, resource, mark_ts, mark_num, recorded_at or dt.datetime.now(dt.timezone.utc),
+                covers)]
         self._append("marks", f"{batch}-{stage}-{resource}", self.spark.createDataFrame(row, MARKS_SCHEMA))
 
+    def covered_batches(self, stage: str, resource: str) -> set[str]:
+        """Log batches already accounted for by a recorded mark of ``stage``."""
+        added = self._appended("marks", MARKS_SCHEMA)
+        if added is None:
+            return set()
+        rows = (added.where((F.col("stage") == stage) & (F.col("resource") == resource)
+                            & F.col("covers").isNotNull()).select("covers").distinct().collect())
+        return {r["covers"] for r in rows}
+
+    def log_batches(self, name: str) -> list[str]:
+        """Names of the batches appended to a log."""
+        return [d[len("batch="):] for d in list_dirs(self.spark, self._dir(f"bronze_{name}"))
+                if d.startswith("batch=")]
+
+    def seed_log(self, name: str) -> DataFrame | None:
+        if self.seed and path_exists(self.spark, table_path(self.seed, f"bronze_{name}")):
+            return read_bronze(self.spark, self.seed, name)
+        return None
+
+    def log_batches_rows(self, name: str, batches: list[str]) -> DataFrame | None:
+        """The rows of the given batches of a log (partition-pruned), or None when there are none."""
+        if not batches:
+            return None
+        with_batch = T.StructType(list(BRONZE_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
+        return (self.spark.read.schema(with_batch).parquet(self._dir(f"bronze_{name}"))
+                .where(F.col("batch").isin(batches)).drop("batch"))
+
     # Run log.
     def pipeline_runs(self) -> DataFrame:
         parts = []
