@@ -422,3 +422,124 @@ SQL["high_water_marks"] = "\nUNION ALL\n".join(
     f"count(*) AS landed_rows FROM bronze_{n}" for n in ENTITIES)
 
 del _n
+
+# Quality checks over the silver and gold tables built as above.
+_GOLD_COLUMNS = {
+    "dim_customer": ["customer_sk", "customer_id", "email", "first_name", "last_name", "country", "city", "is_active",
+                     "signup_date", "is_current", "valid_from", "valid_to"],
+    "dim_product": ["product_sk", "product_id", "sku", "product_name", "category", "price"],
+    "dim_date": ["full_date", "date_sk", "day_of_month", "day_of_week", "month_number", "calendar_quarter",
+                 "calendar_year", "is_weekend"],
+    "fct_orders": ["order_sk", "order_id", "customer_sk", "status", "payment_method", "order_date", "order_date_sk",
+                   "carrier", "shipped_at", "shipped_at_sk", "delivered_at", "delivered_at_sk", "updated_at"],
+    "fct_order_items": ["order_item_sk", "order_item_id", "order_id", "customer_sk", "product_sk", "quantity",
+                        "unit_price", "order_date_sk"],
+}
+_NULLABLE = {"silver_customers": {"city"}, "dim_customer": {"city"}, "silver_shipments": {"shipped_at", "delivered_at"},
+             "fct_orders": {"carrier", "shipped_at", "shipped_at_sk", "delivered_at", "delivered_at_sk"}}
+_DIM_DATE_CTE = "dim_date AS (" + SQL["dim_date"] + ")"
+_ALL_TABLES = {**{f"silver_{n}": ["bronze_ingestion_id"] + ENTITIES[n].typed_columns for n in ENTITIES},
+               **_GOLD_COLUMNS}
+_QUALITY_BASE = GOLD_BASE + (_DIM_DATE_CTE,)
+
+_not_null_parts = []
+for _t, _cols in _ALL_TABLES.items():
+    for _c in _cols:
+        if _c not in _NULLABLE.get(_t, set()):
+            _not_null_parts.append(f"SELECT '{_t}' AS table_name, '{_c}' AS column_name, "
+                                   f"count(*) FILTER (WHERE {_c} IS NULL) AS failures FROM {_t}")
+NOT_NULL_SELECT = "\nUNION ALL\n".join(_not_null_parts)
+SQL["check_not_null"] = _with(*_QUALITY_BASE) + NOT_NULL_SELECT
+
+
+def _unique(table: str, cols: list[str], where: str = "TRUE") -> str:
+    c = ", ".join(cols)
+    present = " AND ".join(f"{x} IS NOT NULL" for x in cols)
+    return (f"SELECT '{table}' AS table_name, '{','.join(cols)}' AS column_names, count(*) AS failures FROM "
+            f"(SELECT {c} FROM {table} WHERE {where} AND {present} GROUP BY {c} HAVING count(*) > 1)")
+
+
+_UNIQUE_CHECKS = [(f"silver_{n}", [ENTITIES[n].key], "TRUE") for n in ENTITIES] + [
+    ("dim_customer", ["customer_sk"], "TRUE"), ("dim_customer", ["customer_id"], "is_current"),
+    ("dim_product", ["product_sk"], "TRUE"), ("dim_date", ["date_sk"], "TRUE"), ("fct_orders", ["order_sk"], "TRUE"),
+    ("fct_order_items", ["order_item_sk"], "TRUE"), ("quarantine", ["bronze_table", "ingestion_id"], "TRUE"),
+    ("src_customers", ["email"], "TRUE"), ("src_products", ["sku"], "TRUE")]
+UNIQUE_SELECT = "\nUNION ALL\n".join(_unique(t, c, w) for t, c, w in _UNIQUE_CHECKS)
+SQL["check_unique"] = _with(*_QUALITY_BASE) + UNIQUE_SELECT
+
+_RELATIONS = [("fct_orders", "customer_sk", "dim_customer", "customer_sk"),
+              ("fct_order_items", "customer_sk", "dim_customer", "customer_sk"),
+              ("fct_order_items", "product_sk", "dim_product", "product_sk"),
+              ("fct_order_items", "order_id", "fct_orders", "order_id"),
+              ("fct_orders", "order_date_sk", "dim_date", "date_sk"),
+              ("fct_orders", "shipped_at_sk", "dim_date", "date_sk"),
+              ("fct_orders", "delivered_at_sk", "dim_date", "date_sk"),
+              ("fct_order_items", "order_date_sk", "dim_date", "date_sk"),
+              ("src_orders", "customer_id", "src_customers", "id"),
+              ("src_order_items", "order_id", "src_orders", "id"),
+              ("src_shipments", "order_id", "src_orders", "id"),
+              ("src_order_items", "product_id", "src_products", "id")]
+RELATIONSHIP_SELECT = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{cc}' AS child, '{p}.{pc}' AS parent, count(*) AS failures FROM {c} "
+    f"WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
+    for c, cc, p, pc in _RELATIONS)
+SQL["check_relationships"] = _with(*_QUALITY_BASE) + RELATIONSHIP_SELECT
+
+_CONSTRAINTS = [
+    ("silver_orders", "status_allowed", "status IN ({})".format(", ".join(f"'{s}'" for s in ORDER_STATUSES))),
+    ("silver_orders", "payment_method_allowed",
+     "payment_method IN ({})".format(", ".join(f"'{s}'" for s in PAYMENT_METHODS))),
+    ("silver_products", "price_non_negative", "price >= 0"),
+    ("silver_order_items", "quantity_positive", "quantity > 0"),
+    ("silver_order_items", "unit_price_non_negative", "unit_price >= 0"),
+    ("silver_shipments", "delivered_requires_shipped", "delivered_at IS NULL OR shipped_at IS NOT NULL"),
+    ("silver_shipments", "delivered_after_shipped", "delivered_at >= shipped_at"),
+    ("quarantine", "status_allowed", "status IN ('open', 'revalidated', 'superseded', 'wont_fix')"),
+    ("quarantine", "resolution_consistent", "(status = 'open') = (resolved_at IS NULL)"),
+    ("pipeline_runs", "status_allowed", "status IN ('running', 'success', 'failed')"),
+]
+CONSTRAINT_SELECT = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{n}' AS check_name, count(*) FILTER (WHERE NOT coalesce({rule}, true)) AS failures "
+    f"FROM {t}" for t, n, rule in _CONSTRAINTS)
+SQL["check_constraints"] = _with(silver_ctes("orders", "products", "order_items", "shipments")) + CONSTRAINT_SELECT
+
+SQL["quality_report"] = _with(*_QUALITY_BASE, f"nn AS ({NOT_NULL_SELECT})", f"un AS ({UNIQUE_SELECT})",
+                              f"rel AS ({RELATIONSHIP_SELECT})", f"con AS ({CONSTRAINT_SELECT})") + """SELECT table_name, column_name, 'not_null' AS "check", failures, failures = 0 AS passed FROM nn
+UNION ALL SELECT table_name, column_names, 'unique', failures, failures = 0 FROM un
+UNION ALL SELECT split_part(child, '.', 1), split_part(child, '.', 2), 'relationships', failures, failures = 0 FROM rel
+UNION ALL SELECT table_name, NULL, check_name, failures, failures = 0 FROM con"""
+
+# Alerts at 2027-01-01T00:00:00Z with the default thresholds.
+_STREAK = SQL["zero_row_streak"]
+_RATE = SQL["rejection_rate"]
+SOURCE_ALERTS_SELECT = f"""SELECT 'consecutive_zero_row_runs' AS check_name, source_system, resource,
+       CAST(streak AS DOUBLE) AS observed_value, 3.0 AS threshold FROM ({_STREAK}) WHERE fired
+UNION ALL
+SELECT 'rejection_rate_percentage', source_system, resource, rate, 5.0 FROM ({_RATE}) WHERE fired"""
+GLOBAL_ALERTS_SELECT = f"""SELECT 'open_quarantine_count' AS check_name, CAST(NULL AS VARCHAR) AS source_system,
+       CAST(NULL AS VARCHAR) AS resource, CAST(open_count AS DOUBLE) AS observed_value, 100.0 AS threshold
+FROM ({SQL["open_quarantine_count"]}) WHERE fired
+UNION ALL SELECT 'oldest_open_quarantine_age_hours', NULL, NULL, age_hours, 168.0 FROM ({SQL["oldest_quarantine_age"]}) WHERE fired
+UNION ALL SELECT 'stuck_runs', NULL, NULL, CAST(stuck_count AS DOUBLE), 15.0 FROM ({SQL["stuck_runs"]}) WHERE fired"""
+SQL["source_alerts"] = SOURCE_ALERTS_SELECT
+SQL["global_alerts"] = GLOBAL_ALERTS_SELECT
+
+_ENTRY = """check_name || CASE WHEN source_system IS NOT NULL OR resource IS NOT NULL
+                             THEN ' for ' || resource || ' from ' || source_system ELSE '' END
+       || ': observed=' || CASE WHEN check_name IN ('consecutive_zero_row_runs', 'open_quarantine_count', 'stuck_runs')
+                                THEN CAST(CAST(observed_value AS BIGINT) AS VARCHAR)
+                                ELSE CAST(observed_value AS VARCHAR) END
+       || ', threshold=' || CAST(CAST(threshold AS BIGINT) AS VARCHAR)"""
+SQL["alert_summary"] = f"""SELECT count(*) AS alert_count,
+       'Pipeline checks triggered: ' || array_to_string(list_sort(list({_ENTRY})), '; ') AS message
+FROM ({SOURCE_ALERTS_SELECT} UNION ALL {GLOBAL_ALERTS_SELECT}) HAVING count(*) > 0"""
+SQL["source_checks"] = f"""SELECT s.source_system, s.resource, a.entries IS NULL AS ready,
+       CASE WHEN a.entries IS NOT NULL THEN 'Pipeline checks triggered: ' || array_to_string(list_sort(a.entries), '; ') END AS message
+FROM (SELECT DISTINCT source_system, resource FROM pipeline_runs) s
+LEFT JOIN (SELECT source_system, resource, list({_ENTRY}) AS entries FROM ({SOURCE_ALERTS_SELECT}) GROUP BY 1, 2) a
+  USING (source_system, resource)"""
+for _name, _check in (("global_checks_frequent", "stuck_runs"), ("global_checks_hourly", "open_quarantine_count"),
+                      ("global_checks_daily", "oldest_open_quarantine_age_hours")):
+    SQL[_name] = f"""SELECT check_name, observed_value, threshold, 'Pipeline checks triggered: ' || {_ENTRY} AS message
+FROM ({GLOBAL_ALERTS_SELECT}) WHERE check_name = '{_check}'"""
+del _name, _check, _t, _cols, _c

@@ -27,6 +27,8 @@ NULLABLE = {
 
 
 def gold_and_silver(layers: Layers, tables: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    if tables is None:
+        layers.prepare_all()
     built = {f"silver_{n}": (lambda n=n: layers.silver(n)) for n in SILVER}
     built.update({
         "dim_customer": layers.dim_customer,
