@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from strata.functions.keys import version_key
 from strata.operators import dimensional as G
 from strata.operators import health as H
+from strata.operators import quarantine as QO
 from strata.operators import reports as B
 from strata.operators.history import point_in_time_join as _pit
 from strata.operators.merge import (exclude_quarantined as _exclude, latest_per_key as _latest,
@@ -437,11 +438,10 @@ def quarantine_append(spark: SparkSession, folder: str, now: dt.datetime = AS_OF
     store = _store(spark, folder, "quarantine_append")
     run = _run("quarantine_append", now)
     quarantine = store.quarantine()
-    base = J.next_quarantine_id(quarantine)
-    for name in ENTITIES:
-        rows = J.quarantine_rows(J.new_rejects(store.log(name), quarantine, name), name, base, 0, now,
-                                 run.source_system)
-        store.append_quarantine(run.batch(f"append_{name}"), rows)
+    rejects = {name: _validate(store.log(name), ENTITIES[name]) for name in ENTITIES}
+    added = QO.append(quarantine, rejects, now, run.source_system).join(
+        quarantine.select("quarantine_id"), "quarantine_id", "left_anti")
+    store.append_quarantine(run.batch("append"), added)
     return store.quarantine()
 
 

@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 
 from strata.operators import dimensional as G
 from strata.operators import health as H
+from strata.operators import quarantine as QO
 from strata.operators.history import extend_history, snapshot_history
 from strata.operators.merge import candidates, merge_increment, silver
-from strata.operators.validate import passing_ids, validate
+from strata.operators.validate import validate
 from strata.plans import checks as CK
 from strata.plans.store import WarehouseStore, run_version
 from strata.sources import landing as L
-from strata.spec import CUSTOMERS, DEFAULT_SOURCE_SYSTEM, ENTITIES, ENTITY_ORDINAL
+from strata.spec import CUSTOMERS, DEFAULT_SOURCE_SYSTEM, ENTITIES
 
 
 class CheckFailed(RuntimeError):
@@ -165,30 +166,17 @@ def ingest(store: WarehouseStore, name: str, run: Run) -> DataFrame:
 
 def quarantine_rows(rejects: DataFrame, table: str, base_id: int, id_floor: int, now: dt.datetime,
                     source_system: str) -> DataFrame:
-    """Quarantine entries for rejects: open, stamped ``now``, ids above ``base_id``.
-
-    The id is ``base_id + (ingestion_id - id_floor) * entities + entity ordinal``:
-    unique across tables, rising, and the same when the batch is retried.
-    """
-    n = len(ENTITY_ORDINAL)
-    qid = (F.lit(base_id) + (F.col("ingestion_id") - F.lit(id_floor)) * F.lit(n)
-           + F.lit(ENTITY_ORDINAL[table])).cast("long")
-    return rejects.select(qid.alias("quarantine_id"), F.lit(source_system).alias("source_system"),
-                          F.lit(table).alias("resource"), "resource_pk", F.lit(table).alias("bronze_table"),
-                          "ingestion_id", "errors", F.lit("open").alias("status"),
-                          F.lit(now).cast("timestamp").alias("quarantined_at"),
-                          F.lit(None).cast("timestamp").alias("resolved_at"))
+    """Open quarantine entries for rejects; see ``operators.quarantine.entries``."""
+    return QO.entries(rejects, table, base_id, id_floor, now, source_system)
 
 
 def new_rejects(log: DataFrame, quarantine: DataFrame, name: str) -> DataFrame:
     """Rejected rows of ``log`` whose (table, ingestion id) the quarantine does not hold yet."""
-    listed = quarantine.where(F.col("bronze_table") == name).select("ingestion_id")
-    return validate(log, ENTITIES[name]).join(listed, "ingestion_id", "left_anti")
+    return QO.not_listed(validate(log, ENTITIES[name]), quarantine, name)
 
 
 def next_quarantine_id(quarantine: DataFrame) -> int:
-    row = quarantine.agg(F.max("quarantine_id").alias("m")).first()
-    return (row["m"] or 0) + 1
+    return QO.next_id(quarantine)
 
 
 def screen(store: WarehouseStore, name: str, run: Run) -> DataFrame:
@@ -202,10 +190,7 @@ def screen(store: WarehouseStore, name: str, run: Run) -> DataFrame:
         obs = Observation(f"inspect_{name}_{batch}")
         inspected = inspected.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("ingestion_id").alias("last"))
         quarantine = store.quarantine(exclude_batch=batch)
-        flagged = validate(inspected, ENTITIES[name])
-        listed = (quarantine.where((F.col("bronze_table") == name) & (F.col("ingestion_id") > F.lit(floor)))
-                  .select("ingestion_id"))
-        fresh = flagged.join(listed, "ingestion_id", "left_anti")
+        fresh = QO.not_listed(validate(inspected, ENTITIES[name]), quarantine, name, floor)
         rows = quarantine_rows(fresh, name, next_quarantine_id(quarantine), floor, run.now, run.source_system)
         rejected_obs = Observation(f"reject_{name}_{batch}")
         rows = rows.observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
@@ -226,19 +211,10 @@ def source_gate(store: WarehouseStore, run: Run) -> DataFrame:
 
 def resolve_quarantine(store: WarehouseStore, run: Run) -> DataFrame:
     """Mark open entries superseded when their record later landed again in a valid form."""
-    quarantine = store.quarantine()
-    later = []
-    for name in ENTITIES:
-        ok = passing_ids(store.log(name), ENTITIES[name])
-        later.append(ok.groupBy("resource_pk").agg(F.max("ingestion_id").alias("_latest_valid"))
-                     .select(F.lit(name).alias("bronze_table"), "resource_pk", "_latest_valid"))
-    valid = reduce(DataFrame.unionByName, later)
-    open_rows = quarantine.where((F.col("status") == "open") & F.col("resource_pk").isNotNull())
-    superseded = (open_rows.join(valid, ["bronze_table", "resource_pk"], "inner")
-                  .where(F.col("_latest_valid") > F.col("ingestion_id"))
-                  .select("quarantine_id", F.lit("superseded").alias("status"),
-                          F.lit(run.now).cast("timestamp").alias("resolved_at")))
-    store.append_resolutions(run.batch("resolve_quarantine"), superseded)
+    logs = {name: store.log(name) for name in ENTITIES}
+    resolutions = QO.superseded(store.quarantine(), logs).select(
+        "quarantine_id", "status", F.lit(run.now).cast("timestamp").alias("resolved_at"))
+    store.append_resolutions(run.batch("resolve_quarantine"), resolutions)
     return store.quarantine()
 
 

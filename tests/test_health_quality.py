@@ -112,3 +112,24 @@ def test_quality_checks_catch_planted_faults(spark):
     rules = {"n_positive": F.col("n") > 0, "n_small": F.col("n") < 6}
     got = {r.check_name: r.failures for r in Q.constraint_failures(df, "t", rules).collect()}
     assert got == {"n_positive": 0, "n_small": 1}
+
+
+def test_quarantine_append_and_resolve(spark):
+    from strata.operators import quarantine as QO
+    q = _quarantine(spark, [10, 2], ["open", "wont_fix"])
+    rejects = spark.createDataFrame([(1, "1", [("id", "missing", "Field required")]),
+                                     (77, None, [("payload", "not_an_object", "Payload is not a JSON object")])],
+                                    "ingestion_id long, resource_pk string, "
+                                    "errors array<struct<loc:string,type:string,msg:string>>")
+    once = QO.append(q, {"orders": rejects}, AS_OF, "db")
+    twice = QO.append(once, {"orders": rejects}, AS_OF, "db")
+    assert once.count() == 3 and twice.count() == 3
+    new = once.where("ingestion_id = 77").first()
+    assert new.status == "open" and new.resolved_at is None and new.quarantine_id > 2
+    resolutions = spark.createDataFrame([(1, "revalidated"), (2, "superseded"), (3, "open")],
+                                        "quarantine_id long, status string")
+    done = {r.quarantine_id: (r.status, r.resolved_at is not None) for r in QO.resolve(once, resolutions, AS_OF)
+            .collect()}
+    assert done[1] == ("revalidated", True)
+    assert done[2] == ("wont_fix", True)
+    assert done[new.quarantine_id] == ("open", False)
