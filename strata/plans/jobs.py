@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -39,6 +40,19 @@ from strata.sources import landing as L
 from strata.spec import CUSTOMERS, DEFAULT_SOURCE_SYSTEM, ENTITIES
 
 
+def concurrently(*steps):
+    """Run independent steps (each writing its own tables) as concurrent Spark jobs; return their results.
+
+    Only steps that write distinct folders may run together; the run log and
+    the marks are written by one step at a time.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class CheckFailed(RuntimeError):
     """Raised by a check job when its check fires; the message names every alert."""
 
@@ -278,16 +292,18 @@ def failed_tables(report: DataFrame) -> set[str]:
 
 def transform_dimensions(store: WarehouseStore, run: Run, full: bool = False) -> DataFrame:
     """Refresh silver customers and products, extend history, rewrite both dimensions, check them."""
-    silver_customers = refresh_silver(store, "customers", run, full=True)
-    silver_products = refresh_silver(store, "products", run, full)
-    history = refresh_history(store, run, full)
+    silver_customers, silver_products, history = concurrently(
+        lambda: refresh_silver(store, "customers", run, full=True),
+        lambda: refresh_silver(store, "products", run, full),
+        lambda: refresh_history(store, run, full))
     blocked = failed_tables(_checks(store, run, {"silver_customers": silver_customers,
                                                  "silver_products": silver_products}, "silver_dimensions"))
-    built = {}
+    steps = {}
     if "silver_customers" not in blocked:
-        built["dim_customer"] = store.write_table("dim_customer", G.dim_customer(history), run.version)
+        steps["dim_customer"] = lambda: store.write_table("dim_customer", G.dim_customer(history), run.version)
     if "silver_products" not in blocked:
-        built["dim_product"] = store.write_table("dim_product", G.dim_product(silver_products), run.version)
+        steps["dim_product"] = lambda: store.write_table("dim_product", G.dim_product(silver_products), run.version)
+    built = dict(zip(steps, concurrently(*steps.values()))) if steps else {}
     _checks(store, run, built, "dimensions")
     return built.get("dim_customer", store.table("dim_customer") if store.has_table("dim_customer") else None)
 
@@ -299,17 +315,19 @@ def _rebuild_fct_orders(store: WarehouseStore, run: Run) -> DataFrame:
 
 def transform_orders(store: WarehouseStore, run: Run, full: bool = False) -> DataFrame:
     """Merge silver orders and lines, rewrite both facts, check them."""
-    orders = refresh_silver(store, "orders", run, full)
-    lines = refresh_silver(store, "order_items", run, full)
+    steps = [lambda: refresh_silver(store, "orders", run, full), lambda: refresh_silver(store, "order_items", run, full)]
     if not store.has_table("silver_shipments"):
-        refresh_silver(store, "shipments", run, full)
+        steps.append(lambda: refresh_silver(store, "shipments", run, full))
+    orders, lines = concurrently(*steps)[:2]
     blocked = failed_tables(_checks(store, run, {"silver_orders": orders, "silver_order_items": lines},
                                     "silver_orders"))
     built = {}
     if not blocked:
-        built["fct_orders"] = _rebuild_fct_orders(store, run)
-        built["fct_order_items"] = store.write_table("fct_order_items", G.fct_order_items(
-            lines, orders, store.table("silver_products"), store.table("customer_history")), run.version)
+        products, history = store.table("silver_products"), store.table("customer_history")
+        built["fct_orders"], built["fct_order_items"] = concurrently(
+            lambda: _rebuild_fct_orders(store, run),
+            lambda: store.write_table("fct_order_items", G.fct_order_items(lines, orders, products, history),
+                                      run.version))
         _checks(store, run, built, "facts")
     return built.get("fct_order_items")
 
@@ -337,16 +355,17 @@ def row_counts(store: WarehouseStore, names) -> DataFrame:
 def full_refresh(store: WarehouseStore, run: Run) -> DataFrame:
     """Rebuild every silver, history and gold table from the whole logs; then run the checks."""
     spark = store.spark
-    for name in ENTITIES:
-        refresh_silver(store, name, run, full=True)
-    refresh_history(store, run, full=True)
-    store.write_table("dim_date", G.dim_date(spark), run.version)
-    store.write_table("dim_customer", G.dim_customer(store.table("customer_history")), run.version)
-    store.write_table("dim_product", G.dim_product(store.table("silver_products")), run.version)
-    _rebuild_fct_orders(store, run)
-    store.write_table("fct_order_items", G.fct_order_items(
-        store.table("silver_order_items"), store.table("silver_orders"), store.table("silver_products"),
-        store.table("customer_history")), run.version)
+    concurrently(*[lambda n=n: refresh_silver(store, n, run, full=True) for n in ENTITIES],
+                 lambda: refresh_history(store, run, full=True))
+    history, orders = store.table("customer_history"), store.table("silver_orders")
+    products = store.table("silver_products")
+    concurrently(
+        lambda: store.write_table("dim_date", G.dim_date(spark), run.version),
+        lambda: store.write_table("dim_customer", G.dim_customer(history), run.version),
+        lambda: store.write_table("dim_product", G.dim_product(products), run.version),
+        lambda: _rebuild_fct_orders(store, run),
+        lambda: store.write_table("fct_order_items", G.fct_order_items(
+            store.table("silver_order_items"), orders, products, history), run.version))
     tables = {n: store.table(n) for n in WRITTEN_TABLES if n != "customer_history"}
     _checks(store, run, tables, "full_refresh", with_sources=True)
     return row_counts(store, WRITTEN_TABLES)
