@@ -507,6 +507,12 @@ def stream_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return S.history_stream(store, folder, new_run_dir(spark, "stream_history_checkpoint"))
 
 
+def source_freshness(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Per landing log: minutes since its newest landing at ``as_of`` against the source's cadence."""
+    cadences = {name: e.cadence_minutes for name, e in ENTITIES.items()}
+    return H.landing_freshness(read_all_bronze(spark, folder), cadences, as_of)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def reference_sql() -> dict[str, str]:

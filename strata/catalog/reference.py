@@ -543,3 +543,9 @@ for _name, _check in (("global_checks_frequent", "stuck_runs"), ("global_checks_
     SQL[_name] = f"""SELECT check_name, observed_value, threshold, 'Pipeline checks triggered: ' || {_ENTRY} AS message
 FROM ({GLOBAL_ALERTS_SELECT}) WHERE check_name = '{_check}'"""
 del _name, _check, _t, _cols, _c
+
+SQL["source_freshness"] = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS resource, {e.cadence_minutes} AS cadence_minutes, max(ingested_at) AS last_landed_at, "
+    f"(epoch_us({_AS_OF}) - epoch_us(max(ingested_at))) / 60000000.0 AS lag_minutes, "
+    f"coalesce((epoch_us({_AS_OF}) - epoch_us(max(ingested_at))) / 60000000.0 > {e.cadence_minutes}, true) AS late "
+    f"FROM bronze_{n}" for n, e in ENTITIES.items())

@@ -194,3 +194,18 @@ def single_check_report(alerts: DataFrame) -> DataFrame:
     """A scheduled check's output: its alert row with the message for that alert alone."""
     return alerts.select("check_name", "observed_value", "threshold",
                          message_of(F.array(alert_entry())).alias("message"))
+
+
+def landing_freshness(logs: dict[str, DataFrame], cadence_minutes: dict[str, int], as_of: dt.datetime) -> DataFrame:
+    """Per landing log: its newest landing, minutes since it at ``as_of``, and whether a landing was missed.
+
+    A log is late when more than its cadence has passed since its newest
+    landing. An empty log has no landing and counts as late.
+    """
+    parts = [log.agg(F.max("ingested_at").alias("last_landed_at")).select(
+        F.lit(name).alias("resource"), F.lit(cadence_minutes[name]).alias("cadence_minutes"), "last_landed_at")
+        for name, log in logs.items()]
+    newest = reduce(DataFrame.unionByName, parts)
+    lag = (F.unix_micros(F.lit(as_of)) - F.unix_micros(F.col("last_landed_at"))) / F.lit(60_000_000.0)
+    return newest.select("resource", "cadence_minutes", "last_landed_at", lag.alias("lag_minutes"),
+                         F.coalesce(lag > F.col("cadence_minutes"), F.lit(True)).alias("late"))
