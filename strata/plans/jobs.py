@@ -36,6 +36,7 @@ from strata.operators.merge import candidates, merge_increment, silver
 from strata.operators.validate import validate
 from strata.plans import checks as CK
 from strata.plans.store import WarehouseStore, run_version
+from strata.session import size_shuffles
 from strata.sources import landing as L
 from strata.spec import CUSTOMERS, DEFAULT_SOURCE_SYSTEM, ENTITIES
 
@@ -355,6 +356,7 @@ def row_counts(store: WarehouseStore, names) -> DataFrame:
 def full_refresh(store: WarehouseStore, run: Run) -> DataFrame:
     """Rebuild every silver, history and gold table from the whole logs; then run the checks."""
     spark = store.spark
+    size_shuffles(spark, store.log_bytes())
     concurrently(*[lambda n=n: refresh_silver(store, n, run, full=True) for n in ENTITIES],
                  lambda: refresh_history(store, run, full=True))
     history, orders = store.table("customer_history"), store.table("silver_orders")
@@ -383,6 +385,7 @@ def global_checks(store: WarehouseStore, run: Run, checks: tuple[str, ...]) -> D
 
 def warehouse_cycle(store: WarehouseStore, run: Run) -> DataFrame:
     """One full cycle: land, screen, gate, transform, calendar, quality, global checks; row counts after."""
+    size_shuffles(store.spark, store.log_bytes())
     for name in ENTITIES:
         ingest(store, name, run)
     for name in ENTITIES:

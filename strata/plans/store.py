@@ -54,6 +54,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (file or folder); 0 when it does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
@@ -87,6 +93,15 @@ class WarehouseStore:
     def _empty(self, schema) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
+    def log_bytes(self) -> int:
+        """Bytes held by all landing logs (seed and appended batches)."""
+        total = 0
+        for name in ENTITIES:
+            total += total_bytes(self.spark, self.log_path(name))
+            if self.seed:
+                total += total_bytes(self.spark, table_path(self.seed, f"bronze_{name}"))
+        return total
+
     # Operational tables (read only).
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.seed, name)

@@ -8,6 +8,7 @@ available for tables a job writes and for cutting long lineage.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -22,8 +23,13 @@ WAREHOUSE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+    "spark.sql.files.maxPartitionBytes": str(128 << 20),
 }
 
+# Bytes of input per initial shuffle partition; adaptive execution coalesces below this.
+SHUFFLE_BYTES_PER_PARTITION = 256 << 20
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the warehouse operators assume."""
@@ -32,6 +38,25 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Initial shuffle partitions for a job reading ``input_bytes``: at least two per core,
+    and enough that no partition starts above ``SHUFFLE_BYTES_PER_PARTITION``."""
+    return max(2 * cores, math.ceil(input_bytes / SHUFFLE_BYTES_PER_PARTITION))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> int:
+    """Set the session's shuffle width from the size of what the next jobs read.
+
+    Adaptive execution merges small partitions after each shuffle, so the
+    width only has to be large enough for the biggest stage; a fixed default
+    (200) would put hundreds of gigabytes in one task at the target scale.
+    """
+    n = shuffle_partitions_for(input_bytes, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
+    return n
+
+
 def build_session(master: str | None = None, app_name: str = "strata",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the warehouse settings and no web UI."""
