@@ -95,14 +95,14 @@ def parsed_cte(e: Entity) -> str:
     SELECT *, {", ".join(shape)} FROM {e.name}_obj
 ), {e.name}_typed AS (
     SELECT *, {", ".join(typed)} FROM {e.name}_shape
-), {e.name}_judged AS (
+), {e.name}_checked AS (
     SELECT *, {", ".join(valid)} FROM {e.name}_typed
 ), {e.name}_parsed AS (
     SELECT ingestion_id, ingested_at, payload,
            CASE WHEN is_obj AND t_id IS NOT NULL AND t_id <> 'NULL' THEN s_id END AS resource_pk,
            CASE WHEN is_obj THEN {error_list} ELSE {not_object} END AS errors,
            {cols}
-    FROM {e.name}_judged
+    FROM {e.name}_checked
 )"""
 
 

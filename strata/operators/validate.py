@@ -22,7 +22,7 @@ def parse_landings(bronze: DataFrame, entity: Entity) -> DataFrame:
 
     Columns: ingestion_id, ingested_at, payload, resource_pk, errors, then the
     entity's typed columns (null where the row is invalid). The rule is worked
-    out in stages (raw value, JSON shape, typed value, verdict) so that each
+    out in stages (raw value, JSON shape, typed value, outcome) so that each
     intermediate is computed once per row.
     """
     base = ["ingestion_id", "ingested_at", "payload"]
@@ -34,7 +34,7 @@ def parse_landings(bronze: DataFrame, entity: Entity) -> DataFrame:
                         *R.stage_raw(F.col("_v"), fields))
     shaped = raw.select("*", *R.stage_shape(fields))
     typed = shaped.select("*", *R.stage_typed(fields))
-    judged = typed.select("*", *R.stage_valid(fields))
+    checked = typed.select("*", *R.stage_valid(fields))
     obj = F.col("_obj")
     errors = F.when(obj, F.array_compact(F.array(*[R.field_error(f) for f in fields]))).otherwise(
         F.array(R.payload_error()))
@@ -45,7 +45,7 @@ def parse_landings(bronze: DataFrame, entity: Entity) -> DataFrame:
     # Emit the finished row from a generator: Spark would otherwise push later
     # filters (on errors or on typed columns) through the staged projections by
     # substituting their expressions, re-parsing the payload once per reference.
-    return judged.select(F.inline(F.array(row)))
+    return checked.select(F.inline(F.array(row)))
 
 
 def validate(bronze: DataFrame, entity: Entity) -> DataFrame:
