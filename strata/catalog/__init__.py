@@ -48,15 +48,16 @@ PRODUCT_MARK = dt.datetime(2026, 6, 1, tzinfo=UTC)
 BUSIEST_CUSTOMER = 3
 
 
-def _layers(spark: SparkSession, folder: str, label: str) -> Layers:
-    return Layers(spark, folder, stage_dir=new_run_dir(spark, label))
+def _layers(spark: SparkSession, folder: str, label: str, stage: bool = True) -> Layers:
+    """Layers over ``folder``; with ``stage`` the layers a query reuses are written once and read back."""
+    return Layers(spark, folder, stage_dir=new_run_dir(spark, label) if stage else None)
 
 
 # ---------------------------------------------------------------- silver
 
 def _silver_query(name: str):
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return _layers(spark, folder, f"silver_{name}").silver(name)
+        return _layers(spark, folder, f"silver_{name}", stage=False).silver(name)
     query.__name__ = f"silver_{name}"
     query.__doc__ = f"Current state of each {name[:-1].replace('_', ' ')}: latest valid, unquarantined version."
     return query
@@ -144,12 +145,12 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Customer history: one row per version seen by per-landing snapshots."""
-    return _layers(spark, folder, "customer_snapshot").history()
+    return _layers(spark, folder, "customer_snapshot", stage=False).history()
 
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     """The zone-independent key of every customer version."""
-    history = _layers(spark, folder, "surrogate_key").history()
+    history = _layers(spark, folder, "surrogate_key", stage=False).history()
     return history.select("customer_id", "valid_from",
                           version_key(F.col("customer_id"), F.col("valid_from")).alias("customer_sk"))
 
@@ -165,15 +166,15 @@ def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
     """Silver products with the placeholder product added once."""
-    return G.with_unknown_product(_layers(spark, folder, "with_unknown_member").silver("products"))
+    return G.with_unknown_product(_layers(spark, folder, "with_unknown_member", stage=False).silver("products"))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder, "dim_product").dim_product()
+    return _layers(spark, folder, "dim_product", stage=False).dim_product()
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder, "dim_customer").dim_customer()
+    return _layers(spark, folder, "dim_customer", stage=False).dim_customer()
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +184,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar keys of every shipment's shipped and delivered times."""
-    return G.shipment_date_keys(_layers(spark, folder, "date_key_lookup").silver("shipments"))
+    return G.shipment_date_keys(_layers(spark, folder, "date_key_lookup", stage=False).silver("shipments"))
 
 
 def dimension_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,11 +236,11 @@ def orders_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return B.pending_orders(_layers(spark, folder, "pending_orders").silver("orders"))
+    return B.pending_orders(_layers(spark, folder, "pending_orders", stage=False).silver("orders"))
 
 
 def delayed_shipments(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return B.delayed_shipments(_layers(spark, folder, "delayed_shipments").silver("shipments"), as_of)
+    return B.delayed_shipments(_layers(spark, folder, "delayed_shipments", stage=False).silver("shipments"), as_of)
 
 
 def order_status_lookup(spark: SparkSession, folder: str, customer_id: int = BUSIEST_CUSTOMER) -> DataFrame:
@@ -253,7 +254,7 @@ def customer_country_at_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    return B.customer_change_history(_layers(spark, folder, "customer_change_history").history())
+    return B.customer_change_history(_layers(spark, folder, "customer_change_history", stage=False).history())
 
 
 # ---------------------------------------------------------------- quality
