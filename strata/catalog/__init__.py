@@ -442,7 +442,7 @@ def quarantine_append(spark: SparkSession, folder: str, now: dt.datetime = AS_OF
     rejects = {name: _validate(store.log(name), ENTITIES[name]) for name in ENTITIES}
     added = QO.append(quarantine, rejects, now, run.source_system).join(
         quarantine.select("quarantine_id"), "quarantine_id", "left_anti")
-    store.append_quarantine(run.batch("append"), added)
+    store.append_quarantine(run.batch("append"), added, lane="append")
     return store.quarantine()
 
 

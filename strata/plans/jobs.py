@@ -44,8 +44,9 @@ from strata.spec import CUSTOMERS, DEFAULT_SOURCE_SYSTEM, ENTITIES
 def concurrently(*steps):
     """Run independent steps (each writing its own tables) as concurrent Spark jobs; return their results.
 
-    Only steps that write distinct folders may run together; the run log and
-    the marks are written by one step at a time.
+    Only steps that write distinct folders may run together; the shared
+    append-only tables (run log, marks, quarantine additions) give each source
+    its own lane folder for that reason.
     """
     if len(steps) == 1:
         return [steps[0]()]
@@ -209,7 +210,7 @@ def screen(store: WarehouseStore, name: str, run: Run) -> DataFrame:
         rows = quarantine_rows(fresh, name, next_quarantine_id(quarantine), floor, run.now, run.source_system)
         rejected_obs = Observation(f"reject_{name}_{batch}")
         rows = rows.observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
-        store.append_quarantine(batch, rows)
+        store.append_quarantine(batch, rows, lane=name)
         inspected_stats, rejected_stats = obs.get, rejected_obs.get
         count, last = inspected_stats.get("rows", 0) or 0, inspected_stats.get("last")
         if count:
@@ -386,10 +387,8 @@ def global_checks(store: WarehouseStore, run: Run, checks: tuple[str, ...]) -> D
 def warehouse_cycle(store: WarehouseStore, run: Run) -> DataFrame:
     """One full cycle: land, screen, gate, transform, calendar, quality, global checks; row counts after."""
     size_shuffles(store.spark, store.log_bytes())
-    for name in ENTITIES:
-        ingest(store, name, run)
-    for name in ENTITIES:
-        screen(store, name, run)
+    concurrently(*[lambda n=n: ingest(store, n, run) for n in ENTITIES])
+    concurrently(*[lambda n=n: screen(store, n, run) for n in ENTITIES])
     gate = {(r["resource"]): r["ready"] for r in source_gate(store, run).collect()}
     if gate.get("customers", True) and gate.get("products", True):
         transform_dimensions(store, run)

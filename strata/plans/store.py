@@ -76,19 +76,34 @@ class WarehouseStore:
     def _dir(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    # Tables written by several concurrent jobs keep one lane folder per writer.
+    LANED = ("quarantine_added", "quarantine_resolved", "marks", "pipeline_runs")
+
+    def _read_with_batch(self, name: str, schema: T.StructType) -> DataFrame:
+        extra = [T.StructField("lane", T.StringType())] if name in self.LANED else []
+        full = T.StructType(list(schema.fields) + extra + [T.StructField("batch", T.StringType())])
+        df = self.spark.read.schema(full).parquet(self._dir(name))
+        return df.drop("lane") if extra else df
+
     def _appended(self, name: str, schema: T.StructType, exclude_batch: str | None = None) -> DataFrame | None:
-        path = self._dir(name)
-        if not list_dirs(self.spark, path):
+        if not list_dirs(self.spark, self._dir(name)):
             return None
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
-        df = self.spark.read.schema(with_batch).parquet(path)
+        df = self._read_with_batch(name, schema)
         if exclude_batch is not None:
             df = df.where(F.col("batch") != F.lit(exclude_batch))
         return df.drop("batch")
 
-    def _append(self, name: str, batch: str, df: DataFrame) -> None:
+    def _append(self, name: str, batch: str, df: DataFrame, lane: str | None = None) -> None:
+        """Write ``df`` as batch ``batch``, replacing an earlier attempt of the same batch.
+
+        Laned tables get a folder per ``lane`` so that concurrent jobs (one per
+        source) never commit into the same output folder.
+        """
+        path = self._dir(name)
+        if name in self.LANED:
+            path = os.path.join(path, f"lane={lane or 'main'}")
         (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self._dir(name)))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
     def _empty(self, schema) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -153,23 +168,21 @@ class WarehouseStore:
                 .withColumn("resolved_at", F.coalesce(F.col("_r.resolved_at"), F.col("resolved_at")))
                 .select(*QUARANTINE_SCHEMA.fieldNames()))
 
-    def append_quarantine(self, batch: str, rows: DataFrame) -> None:
-        self._append("quarantine_added", batch, rows.select(*QUARANTINE_SCHEMA.fieldNames()))
+    def append_quarantine(self, batch: str, rows: DataFrame, lane: str | None = None) -> None:
+        self._append("quarantine_added", batch, rows.select(*QUARANTINE_SCHEMA.fieldNames()), lane)
 
     def quarantine_added_where(self, condition) -> DataFrame:
         """The entries added by the batches that satisfy ``condition`` (on the ``batch`` column)."""
-        path = self._dir("quarantine_added")
-        if not list_dirs(self.spark, path):
+        if not list_dirs(self.spark, self._dir("quarantine_added")):
             return self._empty(QUARANTINE_SCHEMA)
-        with_batch = T.StructType(list(QUARANTINE_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
-        return self.spark.read.schema(with_batch).parquet(path).where(condition).drop("batch")
+        return self._read_with_batch("quarantine_added", QUARANTINE_SCHEMA).where(condition).drop("batch")
 
     def quarantine_batch(self, batch: str) -> DataFrame:
         """The entries one batch added."""
         return self.quarantine_added_where(F.col("batch") == F.lit(batch))
 
     def append_resolutions(self, batch: str, rows: DataFrame) -> None:
-        self._append("quarantine_resolved", batch, rows.select("quarantine_id", "status", "resolved_at"))
+        self._append("quarantine_resolved", batch, rows.select("quarantine_id", "status", "resolved_at"), "resolve")
 
     # Progress marks.
     def marks(self) -> DataFrame:
@@ -192,7 +205,7 @@ class WarehouseStore:
         """Record a mark; ``covers`` names the log batch whose landing it accounts for."""
         row = [(stage, source_system, resource, mark_ts, mark_num, recorded_at or dt.datetime.now(dt.timezone.utc),
                 covers)]
-        self._append("marks", f"{batch}-{stage}-{resource}", self.spark.createDataFrame(row, MARKS_SCHEMA))
+        self._append("marks", f"{batch}-{stage}-{resource}", self.spark.createDataFrame(row, MARKS_SCHEMA), resource)
 
     def covered_batches(self, stage: str, resource: str) -> set[str]:
         """Log batches already accounted for by a recorded mark of ``stage``."""
@@ -238,7 +251,8 @@ class WarehouseStore:
 
     def record_attempt(self, event_id: str, row: dict) -> None:
         values = [tuple(row.get(c) for c in PIPELINE_RUNS_SCHEMA.fieldNames())]
-        self._append("pipeline_runs", event_id, self.spark.createDataFrame(values, PIPELINE_RUNS_SCHEMA))
+        self._append("pipeline_runs", event_id, self.spark.createDataFrame(values, PIPELINE_RUNS_SCHEMA),
+                     row.get("resource"))
 
     # Versioned tables.
     def versions(self, name: str) -> list[int]:

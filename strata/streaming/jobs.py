@@ -60,7 +60,7 @@ def validate_stream(store: WarehouseStore, logs_folder: str, checkpoint: str, no
             floor = 0
             rows = quarantine_rows(fresh, name, _stream_base(store, quarantine, checkpoint, name), floor, now,
                                    source_system)
-            store.append_quarantine(tag, rows)
+            store.append_quarantine(tag, rows, lane=f"stream-{name}")
             counts.setdefault(name, []).append((epoch, batch.count(), store.quarantine_batch(tag).count()))
         _run(log_stream(spark, logs_folder, name, files_per_batch), handle, os.path.join(checkpoint, name))
     return counts
