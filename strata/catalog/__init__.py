@@ -259,31 +259,27 @@ def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
-def _quality_layers(spark: SparkSession, folder: str, label: str) -> Layers:
-    return _layers(spark, folder, label)
-
-
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts of every declared not-null column of the silver and gold tables."""
-    layers = _quality_layers(spark, folder, "check_not_null")
+    layers = _layers(spark, folder, "check_not_null")
     return CK.not_null_checks(CK.gold_and_silver(layers))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated values in declared unique keys (the order fact's grain included)."""
-    layers = _quality_layers(spark, folder, "check_unique")
+    layers = _layers(spark, folder, "check_unique")
     return CK.unique_checks(CK.gold_and_silver(layers), layers)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Non-null foreign keys without a parent, in the facts and in the source tables."""
-    layers = _quality_layers(spark, folder, "check_relationships")
+    layers = _layers(spark, folder, "check_relationships")
     return CK.relationship_checks(CK.gold_and_silver(layers), layers)
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The source's row rules audited on silver, the quarantine and the run log."""
-    layers = _quality_layers(spark, folder, "check_constraints")
+    layers = _layers(spark, folder, "check_constraints")
     tables = CK.gold_and_silver(layers, ("silver_orders", "silver_products", "silver_order_items",
                                          "silver_shipments"))
     return CK.constraint_checks(tables, layers)
@@ -291,7 +287,7 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared check of the built models with pass or fail."""
-    return CK.quality_report(_quality_layers(spark, folder, "quality_report"))
+    return CK.quality_report(_layers(spark, folder, "quality_report"))
 
 
 # ---------------------------------------------------------------- pipeline health

@@ -117,17 +117,16 @@ def quality_report_of(built: dict[str, DataFrame], layers, with_sources: bool =
     """Every declared check over the given tables with its failures and ``passed``.
 
     ``with_sources`` adds the checks on the quarantine, the run log and the
-    operational tables.
+    operational tables. Checks whose tables are not among ``built`` are skipped.
     """
     parts = []
     if built:
         parts.append(not_null_checks(built).select("table_name", "column_name",
                                                    F.lit("not_null").alias("check"), "failures"))
-    parts.append(unique_checks(built, layers, with_sources).select(
-        "table_name", F.col("column_names").alias("column_name"), F.lit("unique").alias("check"), "failures")
-        if (with_sources or any(t in built for t in SILVER_KEYS) or built) else None)
-    rel_gold = any(c in built and p in built for c, p in RELATION_TABLES)
-    if with_sources or rel_gold:
+        parts.append(unique_checks(built, layers, with_sources).select(
+            "table_name", F.col("column_names").alias("column_name"), F.lit("unique").alias("check"),
+            "failures"))
+    if with_sources or any(c in built and p in built for c, p in RELATION_TABLES):
         parts.append(relationship_checks(built, layers, with_sources).select(
             F.substring_index("child", ".", 1).alias("table_name"),
             F.substring_index("child", ".", -1).alias("column_name"),
@@ -136,7 +135,7 @@ def quality_report_of(built: dict[str, DataFrame], layers, with_sources: bool =
         parts.append(constraint_checks(built, layers, with_sources).select(
             "table_name", F.lit(None).cast("string").alias("column_name"), F.col("check_name").alias("check"),
             "failures"))
-    return Q.union_all([p for p in parts if p is not None]).withColumn("passed", F.col("failures") == 0)
+    return Q.union_all(parts).withColumn("passed", F.col("failures") == 0)
 
 
 def quality_report(layers: Layers, tables: tuple[str, ...] | None = None, with_sources: bool = True) -> DataFrame:
