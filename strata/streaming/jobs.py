@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.history import extend_history, snapshot_history
@@ -49,19 +50,35 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def validate_stream(store: WarehouseStore, logs_folder: str, checkpoint: str, now: dt.datetime,
                     source_system: str = DEFAULT_SOURCE_SYSTEM, files_per_batch: int | None = None) -> dict:
-    """Validate all five logs as streams; returns per-log counts of the last batch inspected and rejected."""
+    """Validate all five logs as streams, quarantining rejects not listed yet.
+
+    Every micro-batch records one validation attempt in the run log with the
+    rows it inspected and rejected, counted in the same pass that writes.
+    Returns per log the (epoch, inspected, rejected) of each batch this run.
+    """
     spark = store.spark
     counts: dict[str, list] = {}
     for name in ENTITIES:
         def handle(batch: DataFrame, epoch: int, name=name) -> None:
             tag = f"stream-{name}-{epoch}"
+            started = dt.datetime.now(dt.timezone.utc)
+            inspected_obs = Observation(f"{tag}-inspected-{uuid.uuid4().hex}")
+            rejected_obs = Observation(f"{tag}-rejected-{uuid.uuid4().hex}")
+            batch = batch.observe(inspected_obs, F.count(F.lit(1)).alias("rows"))
             quarantine = store.quarantine(exclude_batch=tag)
             fresh = new_rejects(batch, quarantine, name)
-            floor = 0
-            rows = quarantine_rows(fresh, name, _stream_base(store, quarantine, checkpoint, name), floor, now,
+            rows = quarantine_rows(fresh, name, _stream_base(store, quarantine, checkpoint, name), 0, now,
                                    source_system)
+            rows = rows.observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
             store.append_quarantine(tag, rows, lane=f"stream-{name}")
-            counts.setdefault(name, []).append((epoch, batch.count(), store.quarantine_batch(tag).count()))
+            inspected = inspected_obs.get.get("rows", 0) or 0
+            rejected = rejected_obs.get.get("rows", 0) or 0
+            store.record_attempt(tag, {
+                "run_id": f"stream__{epoch}", "dag_id": None, "task_id": f"validate_{name}.{source_system}",
+                "try_number": 1, "stage": "validation", "source_system": source_system, "resource": name,
+                "status": "success", "started_at": started, "finished_at": dt.datetime.now(dt.timezone.utc),
+                "rows_inspected": inspected, "rows_rejected": rejected})
+            counts.setdefault(name, []).append((epoch, inspected, rejected))
         _run(log_stream(spark, logs_folder, name, files_per_batch), handle, os.path.join(checkpoint, name))
     return counts
 

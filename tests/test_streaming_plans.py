@@ -76,8 +76,8 @@ def test_validate_stream_adds_each_reject_once(spark, data_dir):
     store = WarehouseStore(spark, tempfile.mkdtemp(prefix="strata-store-", dir="/tmp"), seed=folder)
     checkpoint = tempfile.mkdtemp(prefix="strata-ck-", dir="/tmp")
     now = dt.datetime(2027, 1, 1, tzinfo=UTC)
-    S.validate_stream(store, folder, checkpoint, now)
-    S.validate_stream(store, folder, checkpoint, now)   # a restart finds nothing new
+    first = S.validate_stream(store, folder, checkpoint, now)
+    again = S.validate_stream(store, folder, checkpoint, now)   # a restart finds nothing new
     added = S.stream_added(store)
     existing = read_quarantine(spark, folder)
     expected = set()
@@ -88,6 +88,11 @@ def test_validate_stream_adds_each_reject_once(spark, data_dir):
     got = [(r.bronze_table, r.ingestion_id) for r in added.collect()]
     assert sorted(got) == sorted(expected) and len(got) == len(set(got))
     assert added.select("quarantine_id").distinct().count() == len(got)
+    assert sum(r for batches in first.values() for _, _, r in batches) == len(got)
+    assert all(not batches for batches in again.values())
+    logged = store.pipeline_runs().where(F.col("run_id").startswith("stream__")).collect()
+    assert sum(r.rows_rejected for r in logged) == len(got)
+    assert {r.resource for r in logged} == set(ENTITIES)
 
 
 def _plan(df) -> str:
