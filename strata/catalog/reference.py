@@ -549,3 +549,51 @@ SQL["source_freshness"] = "\nUNION ALL\n".join(
     f"(epoch_us({_AS_OF}) - epoch_us(max(ingested_at))) / 60000000.0 AS lag_minutes, "
     f"coalesce((epoch_us({_AS_OF}) - epoch_us(max(ingested_at))) / 60000000.0 > {e.cadence_minutes}, true) AS late "
     f"FROM bronze_{n}" for n, e in ENTITIES.items())
+
+# Jobs and streams whose result is another query's result.
+SQL["transform_dimensions"] = SQL["dim_customer"]
+SQL["transform_orders"] = SQL["fct_order_items"]
+SQL["transform_shipments"] = SQL["silver_shipments"]
+SQL["stream_upsert_orders"] = SQL["silver_orders"]
+SQL["stream_customer_history"] = SQL["customer_snapshot"]
+SQL["full_refresh"] = _with(*_QUALITY_BASE) + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {src}" for t, src in (
+        ("silver_customers", "silver_customers"), ("silver_products", "silver_products"),
+        ("silver_orders", "silver_orders"), ("silver_order_items", "silver_order_items"),
+        ("silver_shipments", "silver_shipments"), ("customer_history", "customer_history"),
+        ("dim_date", "dim_date"), ("dim_customer", "dim_customer"), ("dim_product", "dim_product"),
+        ("fct_orders", "fct_orders"), ("fct_order_items", "fct_order_items")))
+
+# Screening and the quarantine, at 2027-01-01T00:00:00Z for source system storefront_db_00.
+# New entries are open; their id is one above the largest existing id plus
+# ingestion_id * 5 + the entity's position (customers 0 ... shipments 4).
+_NOW = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+_ORDINAL = {n: i for i, n in enumerate(ENTITIES)}
+
+
+def _new_entries(name: str) -> str:
+    return (f"SELECT (SELECT coalesce(max(quarantine_id), 0) + 1 FROM quarantine) + ingestion_id * 5 + "
+            f"{_ORDINAL[name]} AS quarantine_id, 'storefront_db_00' AS source_system, '{name}' AS resource, "
+            f"resource_pk, '{name}' AS bronze_table, ingestion_id, errors, 'open' AS status, "
+            f"{_NOW} AS quarantined_at, CAST(NULL AS TIMESTAMPTZ) AS resolved_at FROM {name}_parsed p "
+            f"WHERE len(errors) > 0 AND NOT EXISTS (SELECT 1 FROM quarantine q "
+            f"WHERE q.bronze_table = '{name}' AND q.ingestion_id = p.ingestion_id)")
+
+
+for _n in ENTITIES:
+    SQL[f"screen_{_n}"] = _with(parsed_cte(ENTITIES[_n])) + _new_entries(_n)
+SQL["quarantine_append"] = _with(*[parsed_cte(ENTITIES[n]) for n in ENTITIES]) + \
+    "SELECT * FROM quarantine\nUNION ALL\n" + "\nUNION ALL\n".join(_new_entries(n) for n in ENTITIES)
+_VALID_IDS = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS bronze_table, resource_pk, ingestion_id FROM {n}_parsed "
+    f"WHERE len(errors) = 0 AND resource_pk IS NOT NULL" for n in ENTITIES)
+SQL["quarantine_resolve"] = _with(*[parsed_cte(ENTITIES[n]) for n in ENTITIES],
+                                  f"valid_ids AS ({_VALID_IDS})") + f"""SELECT q.quarantine_id, q.source_system, q.resource,
+       q.resource_pk, q.bronze_table, q.ingestion_id, q.errors,
+       CASE WHEN s.quarantine_id IS NOT NULL THEN 'superseded' ELSE q.status END AS status, q.quarantined_at,
+       CASE WHEN s.quarantine_id IS NOT NULL THEN {_NOW} ELSE q.resolved_at END AS resolved_at
+FROM quarantine q LEFT JOIN (
+    SELECT DISTINCT q2.quarantine_id FROM quarantine q2 JOIN valid_ids v
+      ON v.bronze_table = q2.bronze_table AND v.resource_pk = q2.resource_pk AND v.ingestion_id > q2.ingestion_id
+    WHERE q2.status = 'open') s ON q.quarantine_id = s.quarantine_id"""
+del _n
