@@ -123,3 +123,14 @@ def test_incremental_transforms_equal_full_refresh(spark, folder):
     J.full_refresh(store, J.Run("r4", now + dt.timedelta(hours=3)))
     for name, rows in incremental.items():
         assert _sorted(store.table(name)) == rows, name
+
+
+def test_cycle_rerun_resumes_from_marks_without_duplicates(spark, folder):
+    store = _store(spark, folder)
+    now = dt.datetime(2027, 1, 1, tzinfo=UTC)
+    first = {r.table_name: r.row_count for r in J.warehouse_cycle(store, J.Run("c1", now)).collect()}
+    again = {r.table_name: r.row_count for r in
+             J.warehouse_cycle(store, J.Run("c2", now + dt.timedelta(minutes=5))).collect()}
+    assert first == again
+    assert first["bronze_orders"] > store.seed_log("orders").count()
+    assert store.log("orders").select("ingestion_id").distinct().count() == first["bronze_orders"]
