@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import contamination, language, lines, packing, quality, shards, simhash, syncmers, url_rules
+from strata.llm import contamination, language, lines, packing, quality, repeated_text, shards, simhash, syncmers, url_rules
 from strata.llm.tables import read
 
 URL_RULES = [url_rules.Rule("block", "net", "/"), url_rules.Rule("allow", "example.net", "/en/"),
@@ -61,6 +61,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def documents_without_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes or more that occur again anywhere."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    left = repeated_text.without_repeated_text(docs, length=200)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return left.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without lines that an earlier line repeats, up to one edit."""
     cleaned = lines.without_repeated_lines(read(spark, folder, "documents"), min_chars=20, edits=1)
