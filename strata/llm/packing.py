@@ -25,55 +25,27 @@ from pyspark.sql import functions as F
 
 from strata.llm.tables import joined_if_small, staged
 
-#: The vocabulary's rule for dividing a text before merging bytes.
+#: The vocabulary's rule for dividing a text before merging bytes, and the part of it that
+#: only matters where white space follows white space and that makes matching slow.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LOOKAHEAD = r"|\s+(?!\S)"
 END = b"\0\0\0\0"
-WORDS_KEPT = 400_000
 
 
 class Tokenizer:
-    """Token ids of texts as little-endian 32-bit numbers.
+    """Token ids of texts as little-endian 32-bit numbers."""
 
-    A space before a visible character always starts a new token, so a text's
-    parts between such spaces are tokenised on their own, and frequent ones once.
-    """
-
-    _bare_space = re.compile(r" (?:\s|\Z)")
-    _word_space = re.compile(r" (?=\S)")
-    _one_word = re.compile(r"\S+")
+    _wide_space = re.compile(r"\s\s")
 
     def __init__(self, ranks: bytes):
         """``ranks``: lines of a base64 token and its id."""
         table = {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        self.line_end = table[b"\n"]
-        self.known: dict[str, bytes] = {}  # by the part that follows a space
-
-    def _encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
-
-    def _learn(self, parts: set[str]) -> None:
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        single = [p for p in parts if self._one_word.fullmatch(p)]
-        ids = self.encoding.encode_to_numpy("\n".join([" " + p for p in single]), disallowed_special=())
-        ends = [*np.flatnonzero(ids == self.line_end).tolist(), len(ids)]
-        data, begin = ids.astype("<u4").tobytes(), 0
-        for p, end in zip(single, ends):
-            self.known[p] = data[4 * begin:4 * end]
-            begin = end + 1
-        for p in parts.difference(single):
-            self.known[p] = self._encode(" " + p)
+        self.whole, self.simple = (tiktoken.Encoding("vocabulary", pat_str=p, mergeable_ranks=table, special_tokens={})
+                                   for p in (SPLIT, SPLIT.replace(LOOKAHEAD, "")))
 
     def __call__(self, text: str) -> bytes:
-        first, *parts = self._word_space.split(text) if self._bare_space.search(text) else text.split(" ")
-        known = self.known
-        new = {p for p in parts if p not in known}
-        if new:
-            self._learn(new)
-            if len(known) <= len(new):  # it was emptied before
-                self._learn({p for p in parts if p not in known})
-        return self._encode(first) + b"".join(map(known.__getitem__, parts))
+        encoding = self.whole if self._wide_space.search(text) else self.simple
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 _tokenizers: dict[int, Tokenizer] = {}

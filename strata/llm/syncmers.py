@@ -18,7 +18,7 @@ from strata.llm.tables import let
 #: Words are divided by white space; scripts written without spaces are read by character.
 WORD_END = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 ANCHORS = 64
-ROWS_PER_RANGE, MAX_RANGES = 4000, 10_000
+ROWS_PER_RANGE, MAX_RANGES = 1000, 10_000
 
 
 def anchors(text: Column) -> Column:

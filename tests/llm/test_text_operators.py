@@ -117,10 +117,13 @@ def test_packing(docs, odd_rows, empty):
 
 def test_tokenizer_on_white_space():
     tokenizer = packing.Tokenizer(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
+    from tokenizers import Tokenizer
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    reference.encode_special_tokens = True
     rng = random.Random(2)
     for _ in range(500):
         text = "".join(rng.choices([" ", " ", "\n", "\t", " ", "a", "be", "'s", "7", ",", "é", "東", "<|endoftext|>"], k=rng.randint(0, 30)))
-        assert tokenizer(text) == tokenizer._encode(text), repr(text)
+        assert np.frombuffer(tokenizer(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_plan_uses_each_piece_once_and_wastes_little():
