@@ -31,13 +31,13 @@ INVALID_VALUE = ("invalid_value", "Input has the wrong type or is out of range")
 INVALID_EMAIL = ("invalid_email", "value is not a valid email address")
 NOT_AN_OBJECT = ("not_an_object", "Payload is not a JSON object")
 
-INT_STRING = r"^[+-]?[0-9]+$"
-NUMERIC_STRING = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-               r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?$")
-HAS_OFFSET = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-EMAIL = r"^[^@\s]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+$"
+INT_STRING = r"\A[+-]?[0-9]+\z"
+NUMERIC_STRING = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_INSTANT = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+               r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?\z")
+HAS_OFFSET = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+EMAIL = r"\A[^@\p{IsWhite_Space}]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+\z"
 OBJECT_TEXT = r"^\s*\{"
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -114,7 +114,10 @@ def _typed_value(f: Field) -> Column:
     if f.kind == "decimal":
         wide = (F.when((jtype == "STRING") & text.rlike(NUMERIC_STRING), text.try_cast("decimal(38,12)"))
                 .when(number, F.try_variant_get(raw, "$", "decimal(38,12)")))
-        return F.when(F.abs(wide) < F.lit(DECIMAL_LIMIT), wide.try_cast("decimal(10,2)"))
+        fits = F.abs(wide) < F.lit(DECIMAL_LIMIT)
+        if f.minimum is not None:  # before rounding
+            fits = fits & (wide >= F.lit(f.minimum))
+        return F.when(fits, wide.try_cast("decimal(10,2)"))
     if f.kind == "timestamp":
         return F.when(jtype == "STRING", instant_from_text(text))
     if f.kind == "date":

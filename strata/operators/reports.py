@@ -123,7 +123,7 @@ def revenue_period_comparison(lines: DataFrame) -> DataFrame:
 
     def change(base: str) -> F.Column:
         return F.when(F.col(base).isNull() | (F.col(base) == 0), F.lit(None).cast("double")).otherwise(
-            ((F.col("revenue") - F.col(base)) / F.col(base)).cast("double"))
+            (F.col("revenue") - F.col(base)).cast("double") / F.col(base).cast("double"))
     return out.select("month", "revenue", "prev_month_revenue", "prev_year_revenue",
                       change("prev_month_revenue").alias("mom_change"),
                       change("prev_year_revenue").alias("yoy_change"))

@@ -3,9 +3,8 @@
 Each job is one task of the pipeline: land a source's changes, screen new
 landings against the contract, refresh silver and history, rebuild gold,
 run the checks. Every job records its attempt in the run log (start, then
-finish with counts or the error) and computes its counts in the same pass
-that writes (``DataFrame.observe``), because a live source can change
-between two actions. Only scalars (a mark, a count, a base id) reach the
+finish with counts or the error) and counts what it has written, because a
+live source can change between two actions. Only scalars (a mark, a count, a base id) reach the
 driver.
 
 Failure safety:
@@ -25,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import dimensional as G
@@ -152,13 +151,10 @@ def land_batch(store: WarehouseStore, name: str, batch: str, rows: DataFrame, la
     if last_id is None:
         last_id = L.next_base_id(store.log(name, exclude_batch=batch)) - 1
     landed = L.land(rows, last_id + 1, landed_at)
-    obs = Observation(f"land_{name}_{batch}")
-    landed = landed.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("mark"),
-                            F.max("ingestion_id").alias("last"))
     store.append_log(name, batch, landed)
-    stats = obs.get
-    return (_landed_view(store.log_batch(name, batch)), stats.get("rows", 0) or 0, stats.get("mark"),
-            stats.get("last"))
+    written = _landed_view(store.log_batch(name, batch))
+    stats = written.agg(F.count("*"), F.max("updated_at"), F.max("ingestion_id")).first()
+    return written, *stats
 
 
 def ingest(store: WarehouseStore, name: str, run: Run) -> DataFrame:
@@ -191,10 +187,6 @@ def new_rejects(log: DataFrame, quarantine: DataFrame, name: str) -> DataFrame:
     return QO.not_listed(validate(log, ENTITIES[name]), quarantine, name)
 
 
-def next_quarantine_id(quarantine: DataFrame) -> int:
-    return QO.next_id(quarantine)
-
-
 def screen(store: WarehouseStore, name: str, run: Run) -> DataFrame:
     """Validate landings above the validation mark, quarantine new rejects, advance the mark."""
     task = f"validate_{name}.{run.source_system}"
@@ -202,21 +194,37 @@ def screen(store: WarehouseStore, name: str, run: Run) -> DataFrame:
     with Attempt(store, run, task, "validation", name) as attempt:
         _, mark = store.mark("validation", run.source_system, name)
         floor = mark or 0
-        inspected = store.log(name).where(F.col("ingestion_id") > F.lit(floor))
-        obs = Observation(f"inspect_{name}_{batch}")
-        inspected = inspected.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("ingestion_id").alias("last"))
-        quarantine = store.quarantine(exclude_batch=batch)
-        fresh = QO.not_listed(validate(inspected, ENTITIES[name]), quarantine, name, floor)
-        rows = quarantine_rows(fresh, name, next_quarantine_id(quarantine), floor, run.now, run.source_system)
-        rejected_obs = Observation(f"reject_{name}_{batch}")
-        rows = rows.observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
-        store.append_quarantine(batch, rows, lane=name)
-        inspected_stats, rejected_stats = obs.get, rejected_obs.get
-        count, last = inspected_stats.get("rows", 0) or 0, inspected_stats.get("last")
+        log = store.log(name).where(F.col("ingestion_id") > F.lit(floor))
+        count, last = log.agg(F.count("*"), F.max("ingestion_id")).first()
+        inspected = log.where(F.col("ingestion_id") <= F.lit(last or 0))  # what lands meanwhile waits for the next run
+        fresh = QO.not_listed(validate(inspected, ENTITIES[name]), store.quarantine(exclude_batch=batch), name, floor)
+        store.append_quarantine(batch, quarantine_rows(fresh, name, store.quarantine_base(), 0, run.now, run.source_system),
+                                lane=name)
+        added = store.quarantine_batch(batch)
         if count:
             store.set_mark(batch, "validation", run.source_system, name, mark_num=last)
-        attempt.finish(rows_inspected=count, rows_rejected=rejected_stats.get("rows", 0) or 0)
-    return store.quarantine_batch(batch)
+        attempt.finish(rows_inspected=count, rows_rejected=added.count())
+    check_source(store, name, run)
+    return added
+
+
+def check_source(store: WarehouseStore, name: str, run: Run, zero_row_runs: int = H.THRESHOLDS[H.ZERO_ROW_RUNS],
+                 rejection_rate: float = H.THRESHOLDS[H.REJECTION_RATE]) -> bool:
+    """Whether a source passes its checks, with the source's own thresholds.
+
+    If one fires, the check's task fails with the message in the run log and the
+    source isn't marked ready.
+    """
+    own = store.pipeline_runs().where((F.col("source_system") == run.source_system) & (F.col("resource") == name))
+    fired = H.alert_summary(H.source_alerts(own, zero_row_runs, rejection_rate)).collect()
+    try:
+        with Attempt(store, run, f"check_{name}.{run.source_system}", "checks", name):
+            if fired and fired[0]["message"]:
+                raise CheckFailed(fired[0]["message"])
+    except CheckFailed:
+        return False
+    store.set_mark(run.batch(f"ready_{name}"), "ready", run.source_system, name, mark_ts=run.now)
+    return True
 
 
 def source_gate(store: WarehouseStore, run: Run) -> DataFrame:
@@ -289,7 +297,13 @@ class _StoreLayers:
 
 
 def failed_tables(report: DataFrame) -> set[str]:
-    return {r["table_name"] for r in report.where(~F.col("passed")).select("table_name").distinct().collect()}
+    """Tables unfit to build on: with nulls, repeated keys or dangling references.
+
+    Row rules only report. They are stricter than the contract, and a row that the
+    contract accepts must not hold up everything after it.
+    """
+    structural = F.col("check").isin("not_null", "unique", "relationships")
+    return {r["table_name"] for r in report.where(~F.col("passed") & structural).select("table_name").distinct().collect()}
 
 
 def transform_dimensions(store: WarehouseStore, run: Run, full: bool = False) -> DataFrame:
@@ -349,9 +363,13 @@ WRITTEN_TABLES = ("silver_customers", "silver_products", "silver_orders", "silve
 
 
 def row_counts(store: WarehouseStore, names) -> DataFrame:
-    parts = [store.table(n).select(F.lit(n).alias("table_name"), F.lit(1).alias("_one")) for n in names]
-    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
-        F.count(F.lit(1)).cast("long").alias("row_count"))
+    return counts_of({n: store.table(n) for n in names})
+
+
+def counts_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) of every table, 0 for empty ones."""
+    return reduce(DataFrame.unionByName, [df.agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+                                          for n, df in tables.items()])
 
 
 def full_refresh(store: WarehouseStore, run: Run) -> DataFrame:
@@ -384,35 +402,44 @@ def global_checks(store: WarehouseStore, run: Run, checks: tuple[str, ...]) -> D
     return report
 
 
+def build_missing(store: WarehouseStore, run: Run) -> None:
+    """Build every table that has no version yet; those that have one stay as they are."""
+    for name in ENTITIES:
+        if not store.has_table(f"silver_{name}"):
+            refresh_silver(store, name, run)
+    if not store.has_table("customer_history"):
+        refresh_history(store, run)
+    history, orders, products = (store.table(n) for n in ("customer_history", "silver_orders", "silver_products"))
+    gold = {"dim_customer": lambda: G.dim_customer(history), "dim_product": lambda: G.dim_product(products),
+            "fct_orders": lambda: G.fct_orders(orders, store.table("silver_shipments"), history),
+            "fct_order_items": lambda: G.fct_order_items(store.table("silver_order_items"), orders, products, history)}
+    for name, build in gold.items():
+        if not store.has_table(name):
+            store.write_table(name, build(), run.version)
+
+
 def warehouse_cycle(store: WarehouseStore, run: Run) -> DataFrame:
     """One full cycle: land, screen, gate, transform, calendar, quality, global checks; row counts after."""
     size_shuffles(store.spark, store.log_bytes())
     concurrently(*[lambda n=n: ingest(store, n, run) for n in ENTITIES])
     concurrently(*[lambda n=n: screen(store, n, run) for n in ENTITIES])
-    gate = {(r["resource"]): r["ready"] for r in source_gate(store, run).collect()}
+    gate = {r["resource"]: r["ready"] for r in source_gate(store, run).where(F.col("source_system") == run.source_system).collect()}
     if gate.get("customers", True) and gate.get("products", True):
         transform_dimensions(store, run)
-    else:
-        for name in ("customers", "products"):
+    if gate.get("orders", True) and gate.get("order_items", True):
+        for name in ("products", "shipments"):
             if not store.has_table(f"silver_{name}"):
                 refresh_silver(store, name, run)
         if not store.has_table("customer_history"):
             refresh_history(store, run)
-    if gate.get("orders", True) and gate.get("order_items", True):
-        if not store.has_table("silver_shipments"):
-            refresh_silver(store, "shipments", run)
         transform_orders(store, run)
     if gate.get("shipments", True):
         transform_shipments(store, run)
+    build_missing(store, run)
     store.write_table("dim_date", G.dim_date(store.spark), run.version)
-    present = [n for n in WRITTEN_TABLES if store.has_table(n)]
-    _checks(store, run, {n: store.table(n) for n in present if n != "customer_history"}, "cycle",
+    _checks(store, run, {n: store.table(n) for n in WRITTEN_TABLES if n != "customer_history"}, "cycle",
             with_sources=True)
     alerts = H.global_alert_rows(store.quarantine(), store.pipeline_runs(), run.now)
     store.write_table("alerts", alerts, run.version)
-    counts = row_counts(store, present)
-    logs = [store.log(n).select(F.lit(f"bronze_{n}").alias("table_name")) for n in ENTITIES]
-    logs.append(store.quarantine().select(F.lit("quarantine").alias("table_name")))
-    log_counts = reduce(DataFrame.unionByName, logs).groupBy("table_name").agg(
-        F.count(F.lit(1)).cast("long").alias("row_count"))
-    return counts.unionByName(log_counts)
+    logs = {f"bronze_{n}": store.log(n) for n in ENTITIES}
+    return row_counts(store, WRITTEN_TABLES).unionByName(counts_of(logs | {"quarantine": store.quarantine()}))

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.sources.tables import (read_bronze, read_pipeline_runs, read_quarantine, read_source,
+from strata.operators.quarantine import next_id
+from strata.sources.tables import (hadoop_path, read_bronze, read_pipeline_runs, read_quarantine, read_source,
                                    table_path)
 from strata.spec import BRONZE_SCHEMA, ENTITIES, PIPELINE_RUNS_SCHEMA, QUARANTINE_SCHEMA
 
@@ -43,25 +44,19 @@ RESOLUTION_SCHEMA = T.StructType([
     T.StructField("resolved_at", T.TimestampType())])
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.exists(p)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under a path (file or folder); 0 when it does not exist."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
@@ -114,7 +109,7 @@ class WarehouseStore:
         for name in ENTITIES:
             total += total_bytes(self.spark, self.log_path(name))
             if self.seed:
-                total += total_bytes(self.spark, table_path(self.seed, f"bronze_{name}"))
+                total += total_bytes(self.spark, table_path(self.spark, self.seed, f"bronze_{name}"))
         return total
 
     # Operational tables (read only).
@@ -124,7 +119,7 @@ class WarehouseStore:
     # Landing logs.
     def log(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         parts = []
-        if self.seed and path_exists(self.spark, table_path(self.seed, f"bronze_{name}")):
+        if self.seed:
             parts.append(read_bronze(self.spark, self.seed, name))
         added = self._appended(f"bronze_{name}", BRONZE_SCHEMA, exclude_batch)
         if added is not None:
@@ -152,7 +147,7 @@ class WarehouseStore:
     def quarantine(self, exclude_batch: str | None = None) -> DataFrame:
         """Entries with their latest status; ``exclude_batch`` leaves out one batch's additions."""
         parts = []
-        if self.seed and path_exists(self.spark, table_path(self.seed, "quarantine")):
+        if self.seed:
             parts.append(read_quarantine(self.spark, self.seed))
         added = self._appended("quarantine_added", QUARANTINE_SCHEMA, exclude_batch)
         if added is not None:
@@ -168,6 +163,14 @@ class WarehouseStore:
                 .withColumn("resolved_at", F.coalesce(F.col("_r.resolved_at"), F.col("resolved_at")))
                 .select(*QUARANTINE_SCHEMA.fieldNames()))
 
+    def quarantine_base(self) -> int:
+        """One above the largest id of the seed's quarantine.
+
+        It never changes, so ids derived from it and from a landing's own id can't
+        meet, whichever job or stream adds an entry and however often.
+        """
+        return next_id(read_quarantine(self.spark, self.seed)) if self.seed else 1
+
     def append_quarantine(self, batch: str, rows: DataFrame, lane: str | None = None) -> None:
         self._append("quarantine_added", batch, rows.select(*QUARANTINE_SCHEMA.fieldNames()), lane)
 
@@ -222,7 +225,7 @@ class WarehouseStore:
                 if d.startswith("batch=")]
 
     def seed_log(self, name: str) -> DataFrame | None:
-        if self.seed and path_exists(self.spark, table_path(self.seed, f"bronze_{name}")):
+        if self.seed:
             return read_bronze(self.spark, self.seed, name)
         return None
 
@@ -237,7 +240,7 @@ class WarehouseStore:
     # Run log.
     def pipeline_runs(self) -> DataFrame:
         parts = []
-        if self.seed and path_exists(self.spark, table_path(self.seed, "pipeline_runs")):
+        if self.seed:
             parts.append(read_pipeline_runs(self.spark, self.seed))
         added = self._appended("pipeline_runs", PIPELINE_RUNS_SCHEMA)
         if added is not None:

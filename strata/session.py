@@ -19,6 +19,8 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # a payload that repeats a key is still an object; its last value counts
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",

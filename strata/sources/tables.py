@@ -19,12 +19,17 @@ from strata.spec import (BRONZE_SCHEMA, ENTITIES, PIPELINE_RUNS_SCHEMA, QUARANTI
                          Entity)
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of a table inside a warehouse folder (file or directory form)."""
+def hadoop_path(spark: SparkSession, path: str):
+    """A path with the file system it lies in, whichever Spark can read."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Location of a table inside a warehouse folder: its file form if there is one, else its directory."""
     single = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(single):
-        return single
-    return os.path.join(folder, name)
+    path, fs = hadoop_path(spark, single)
+    return single if fs.exists(path) else os.path.join(folder, name)
 
 
 def _project(df: DataFrame, schema) -> DataFrame:
@@ -34,7 +39,7 @@ def _project(df: DataFrame, schema) -> DataFrame:
 def read_bronze(spark: SparkSession, folder: str, entity: Entity | str) -> DataFrame:
     """A landing log: ingestion_id, ingested_at, payload."""
     name = entity if isinstance(entity, str) else entity.name
-    return spread(_project(spark.read.parquet(table_path(folder, f"bronze_{name}")), BRONZE_SCHEMA))
+    return _project(spark.read.parquet(table_path(spark, folder, f"bronze_{name}")), BRONZE_SCHEMA)
 
 
 def read_all_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -44,43 +49,13 @@ def read_all_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def read_source(spark: SparkSession, folder: str, entity: Entity | str) -> DataFrame:
     """An operational table with its declared column types."""
     e = ENTITIES[entity] if isinstance(entity, str) else entity
-    return _project(spark.read.parquet(table_path(folder, e.source_table)), e.source_schema())
+    return _project(spark.read.parquet(table_path(spark, folder, e.source_table)), e.source_schema())
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _project(spark.read.parquet(table_path(folder, "quarantine")), QUARANTINE_SCHEMA)
+    return _project(spark.read.parquet(table_path(spark, folder, "quarantine")), QUARANTINE_SCHEMA)
 
 
 def read_pipeline_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Task attempts, row counts widened to bigint."""
-    return _project(spark.read.parquet(table_path(folder, "pipeline_runs")), PIPELINE_RUNS_SCHEMA)
-
-
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame scans."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a CPU-heavy input that arrives in fewer partitions than cores.
-
-    A landing log stored as one file scans as a single task; parsing its
-    payloads then runs on one core. Inputs of at least ``SPREAD_MIN_BYTES``
-    that scan as fewer tasks than there are cores are spread; large inputs
-    already scan as many tasks and tiny ones are not worth a shuffle, so at
-    scale this never adds one.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism and input_bytes(df) >= SPREAD_MIN_BYTES:
-        return df.repartition(parallelism)
-    return df
+    return _project(spark.read.parquet(table_path(spark, folder, "pipeline_runs")), PIPELINE_RUNS_SCHEMA)

@@ -9,9 +9,9 @@ scheduled jobs and writes the batch's output under its epoch id:
 * ``history_stream``: every landing in the batch is snapshotted, in order.
 
 Stream progress lives in the query's checkpoint. Replaying an epoch after a
-failure rewrites that epoch's own output (dynamic partition overwrite, or a
-table version numbered by the epoch), and the merge and snapshot rules ignore
-versions they have already absorbed, so a replay changes nothing. No
+failure rewrites that epoch's own quarantine entries. Tables are extended from
+their newest version, whoever wrote it, and the merge and snapshot rules ignore
+what they have already absorbed, so a replay changes nothing. No
 event-time watermark is used: the merge must see late rows, not drop them.
 """
 
@@ -19,14 +19,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.history import extend_history, snapshot_history
 from strata.operators.merge import candidates, merge_upsert, newer_than_target, silver
-from strata.plans.jobs import next_quarantine_id, quarantine_rows, new_rejects
+from strata.plans.jobs import new_rejects, quarantine_rows
 from strata.plans.store import WarehouseStore, path_exists
 from strata.spec import BRONZE_SCHEMA, CUSTOMERS, DEFAULT_SOURCE_SYSTEM, ENTITIES
 
@@ -53,7 +52,7 @@ def validate_stream(store: WarehouseStore, logs_folder: str, checkpoint: str, no
     """Validate all five logs as streams, quarantining rejects not listed yet.
 
     Every micro-batch records one validation attempt in the run log with the
-    rows it inspected and rejected, counted in the same pass that writes.
+    rows it inspected and those it wrote to the quarantine.
     Returns per log the (epoch, inspected, rejected) of each batch this run.
     """
     spark = store.spark
@@ -62,17 +61,10 @@ def validate_stream(store: WarehouseStore, logs_folder: str, checkpoint: str, no
         def handle(batch: DataFrame, epoch: int, name=name) -> None:
             tag = f"stream-{name}-{epoch}"
             started = dt.datetime.now(dt.timezone.utc)
-            inspected_obs = Observation(f"{tag}-inspected-{uuid.uuid4().hex}")
-            rejected_obs = Observation(f"{tag}-rejected-{uuid.uuid4().hex}")
-            batch = batch.observe(inspected_obs, F.count(F.lit(1)).alias("rows"))
-            quarantine = store.quarantine(exclude_batch=tag)
-            fresh = new_rejects(batch, quarantine, name)
-            rows = quarantine_rows(fresh, name, _stream_base(store, quarantine, checkpoint, name), 0, now,
-                                   source_system)
-            rows = rows.observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
-            store.append_quarantine(tag, rows, lane=f"stream-{name}")
-            inspected = inspected_obs.get.get("rows", 0) or 0
-            rejected = rejected_obs.get.get("rows", 0) or 0
+            fresh = new_rejects(batch, store.quarantine(exclude_batch=tag), name)
+            store.append_quarantine(tag, quarantine_rows(fresh, name, store.quarantine_base(), 0, now, source_system),
+                                    lane=f"stream-{name}")
+            inspected, rejected = batch.count(), store.quarantine_batch(tag).count()
             store.record_attempt(tag, {
                 "run_id": f"stream__{epoch}", "dag_id": None, "task_id": f"validate_{name}.{source_system}",
                 "try_number": 1, "stage": "validation", "source_system": source_system, "resource": name,
@@ -83,21 +75,6 @@ def validate_stream(store: WarehouseStore, logs_folder: str, checkpoint: str, no
     return counts
 
 
-def _stream_base(store: WarehouseStore, quarantine: DataFrame, checkpoint: str, name: str) -> int:
-    """The id base of a stream's quarantine entries, fixed at its first batch and kept beside its checkpoint.
-
-    Ids are ``base + ingestion_id * entities + ordinal``; a fixed base keeps
-    them identical when an epoch is replayed after a restart.
-    """
-    spark = store.spark
-    path = os.path.join(checkpoint, f"{name}-id-base")
-    if path_exists(spark, path):
-        return spark.read.parquet(path).first()["base"]
-    base = next_quarantine_id(quarantine)
-    spark.createDataFrame([(base,)], "base long").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).first()["base"]
-
-
 def upsert_stream(store: WarehouseStore, logs_folder: str, checkpoint: str, name: str = "orders",
                   files_per_batch: int | None = None) -> DataFrame:
     """Keep ``silver_<name>`` current from its log read as a stream; returns the final table."""
@@ -106,13 +83,10 @@ def upsert_stream(store: WarehouseStore, logs_folder: str, checkpoint: str, name
     table = f"silver_{name}"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        earlier = [v for v in store.versions(table) if v < epoch + 1]
-        incoming = silver(batch, store.quarantine(), entity)
-        if not earlier:
-            state = incoming
-        else:
-            target = spark.read.parquet(os.path.join(store.root, table, f"v={earlier[-1]}"))
-            state = merge_upsert(target, newer_than_target(incoming, target, entity.key), entity.key)
+        state = silver(batch, store.quarantine(), entity)
+        if store.has_table(table):
+            target = store.table(table)
+            state = merge_upsert(target, newer_than_target(state, target, entity.key), entity.key)
         store.write_table(table, state, epoch + 1)
 
     _run(log_stream(spark, logs_folder, name, files_per_batch), handle, checkpoint)
@@ -126,13 +100,11 @@ def history_stream(store: WarehouseStore, logs_folder: str, checkpoint: str,
     table = "customer_history"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        earlier = [v for v in store.versions(table) if v < epoch + 1]
         cands = candidates(batch, store.quarantine(), CUSTOMERS)
-        if not earlier:
-            history = snapshot_history(cands, CUSTOMERS.key)
+        if store.has_table(table):
+            history = extend_history(store.table(table), cands, CUSTOMERS.key)
         else:
-            previous = spark.read.parquet(os.path.join(store.root, table, f"v={earlier[-1]}"))
-            history = extend_history(previous, cands, CUSTOMERS.key)
+            history = snapshot_history(cands, CUSTOMERS.key)
         store.write_table(table, history, epoch + 1)
 
     _run(log_stream(spark, logs_folder, CUSTOMERS.name, files_per_batch), handle, checkpoint)

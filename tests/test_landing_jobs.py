@@ -31,14 +31,13 @@ def _store(spark, folder):
     return WarehouseStore(spark, tempfile.mkdtemp(prefix="strata-store-", dir="/tmp"), seed=folder)
 
 
-def test_extract_marks(spark):
-    src = spark.createDataFrame([(i, dt.datetime(2025, 6, d, tzinfo=UTC)) for i, d in ((1, 1), (2, 4), (3, 6), (4, 8))],
-                                "id long, updated_at timestamp")
-    assert L.extract(src, None).count() == 4
-    got = sorted(r.id for r in L.extract(src, dt.datetime(2025, 6, 5, tzinfo=UTC)).collect())
-    assert got == [3, 4]
-    assert L.extract(src, dt.datetime(2025, 6, 12, tzinfo=UTC)).count() == 0
-    assert L.extract(src, dt.datetime(2025, 6, 4, tzinfo=UTC)).count() == 2
+def test_extraction_is_strictly_after_the_mark(spark):
+    """Half of the rows share one instant, to the microsecond before the next."""
+    tied = dt.datetime(2024, 2, 29, 23, 59, 59, 999_999, tzinfo=UTC)
+    rows = spark.range(40).select("id", F.when(F.col("id") % 2 == 0, F.lit(tied)).otherwise(
+        F.lit(tied + dt.timedelta(microseconds=1))).alias("updated_at"))
+    sizes = {None: 40, tied - dt.timedelta(microseconds=1): 40, tied: 20, tied + dt.timedelta(microseconds=1): 0}
+    assert {mark: L.extract(rows, mark).count() for mark in sizes} == sizes
 
 
 def test_payload_round_trip_is_exact(spark):

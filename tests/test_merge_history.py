@@ -11,45 +11,34 @@ from pyspark.sql import functions as F
 from strata.operators.history import extend_history, point_in_time_join, snapshot_history
 from strata.operators.merge import candidates, merge_increment, silver
 from strata.spec import CUSTOMERS, ENTITIES
-from tests.rows import bronze, customer, empty_quarantine, order, product, quarantine, ts
+from tests.rows import bronze, customer, empty_quarantine, order, product, quarantine, shipment, ts
 
 
 def _rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_latest_version_without_quarantined_rows(spark):
-    log = bronze(spark, [
-        (1, ts(1, 9), product(201, ts(1, 9), price="39.99")),
-        (2, ts(2, 9), product(201, ts(2, 9), price="49.95")),
-        (3, ts(1, 10), product(202, ts(1, 10), price="19.50")),
-        (4, ts(1, 11), product(203, ts(1, 11), price="5.00")),
-    ])
-    q = quarantine(spark, [("products", 4, "wont_fix"), ("orders", 3, "open")])
-    out = silver(log, q, ENTITIES["products"])
-    assert [(k, str(p)) for k, p in _rows(out, "product_id", "price")] == [(201, "49.95"), (202, "19.50")]
+def test_quarantined_landings_never_become_current(spark):
+    """The newest landing of shipment 52 is quarantined, and the only one of shipment 53."""
+    log = bronze(spark, [(20, ts(6), shipment(52, ts(5), carrier="Ostrich Post")), (21, ts(7), shipment(52, ts(6), carrier="Snail")),
+                         (22, ts(7), shipment(53, ts(6))), (23, ts(8), shipment(54, ts(2), carrier="Kite"))])
+    listed = quarantine(spark, [("shipments", 21, "superseded"), ("shipments", 22, "open"), ("products", 23, "open")])
+    assert _rows(silver(log, listed, ENTITIES["shipments"]), "shipment_id", "carrier") == [(52, "Ostrich Post"), (54, "Kite")]
 
 
-def test_merge_precedence(spark):
-    base = bronze(spark, [
-        (1, ts(1), order(1001, ts(1), status="shipped")),
-        (2, ts(2), order(1002, ts(2), status="processing")),
-        (3, ts(3), order(1004, ts(3), status="processing")),
-    ])
-    batch = bronze(spark, [
-        (4, ts(4), order(1001, ts(4), status="delivered")),   # newer replaces
-        (5, ts(4), order(1002, ts(1), status="cancelled")),   # older is ignored
-        (6, ts(4), order(1004, ts(3), status="shipped")),     # same time, higher id replaces
-        (7, ts(4), order(1005, ts(4), status="processing")),  # new key
-    ])
-    e, q = ENTITIES["orders"], empty_quarantine(spark)
-    target = silver(base, q, e)
-    merged = merge_increment(target, base.unionByName(batch), q, e)
-    assert _rows(merged, "order_id", "status") == [(1001, "delivered"), (1002, "processing"),
-                                                  (1004, "shipped"), (1005, "processing")]
-    again = merge_increment(merged, base.unionByName(batch), q, e)
-    assert _rows(again, "order_id", "status", "bronze_ingestion_id") == \
-        _rows(merged, "order_id", "status", "bronze_ingestion_id")
+def test_merging_a_batch_with_late_repeated_and_tied_versions(spark):
+    """A week of price changes that arrive out of order, some of them twice."""
+    entity, none = ENTITIES["products"], empty_quarantine(spark)
+    monday = [(3, ts(5), product(8, ts(5), price="12.00")), (4, ts(5), product(9, ts(4), price="7.70"))]
+    rest = [(5, ts(6), product(8, ts(2), price="99.00")), (6, ts(6), product(9, ts(6), price="8.10")),
+            (7, ts(7), product(9, ts(7), price="8.40")), (8, ts(7), product(9, ts(6), price="8.20")),
+            (9, ts(8), product(8, ts(5), price="12.50")), (10, ts(8), product(6, ts(1), price="0.00")),
+            (11, ts(9), product(6, ts(1), price="0.00"))]
+    merged = silver(bronze(spark, monday), none, entity)
+    for log in (bronze(spark, monday + rest), bronze(spark, monday + rest)):
+        merged = merge_increment(merged, log, none, entity)
+        assert [(k, str(p), i) for k, p, i in _rows(merged, "product_id", "price", "bronze_ingestion_id")] == [
+            (6, "0.00", 11), (8, "12.50", 9), (9, "8.40", 7)]
 
 
 versions = st.lists(st.tuples(st.integers(1, 4), st.integers(1, 6), st.integers(0, 9)), min_size=1, max_size=14)
@@ -71,14 +60,13 @@ def test_incremental_equals_full_for_any_split(spark, rows, split):
     assert _rows(merge_increment(step, log, q, e), *cols) == _rows(full, *cols)
 
 
-def test_history_two_snapshots(spark):
-    log = bronze(spark, [
-        (1, ts(2, 13), customer(301, ts(2, 12), first_name="Silva")),
-        (2, ts(3, 13), customer(301, ts(3, 12), first_name="Pereira")),
-    ])
-    hist = snapshot_history(candidates(log, empty_quarantine(spark), CUSTOMERS), "customer_id")
-    got = _rows(hist, "first_name", "valid_from", "valid_to")
-    assert [(g[0], g[1].day, g[2].day if g[2] else None) for g in got] == [("Pereira", 3, None), ("Silva", 2, 3)]
+def test_history_of_a_customer_who_moves_away_and_back(spark):
+    cities = ["Oulu", "Vaasa", "Oulu"]
+    log = bronze(spark, [(i, ts(4 * i + 1), customer(77, ts(4 * i), city=c)) for i, c in enumerate(cities, start=1)])
+    history = snapshot_history(candidates(log, empty_quarantine(spark), CUSTOMERS), "customer_id")
+    spans = sorted(history.collect(), key=lambda r: r.valid_from)
+    assert [r.city for r in spans] == cities
+    assert [r.valid_to for r in spans] == [r.valid_from for r in spans[1:]] + [None]
 
 
 def test_history_ignores_equal_and_older_times_and_unseen_versions(spark):
@@ -118,18 +106,18 @@ def test_extend_history_equals_snapshot_and_versions_never_overlap(spark, rows,
             assert a1 == b0 and a0 < b0
 
 
-def test_point_in_time_join(spark):
+def test_orders_get_the_version_valid_at_their_time(spark):
+    """Two customers; the first has a gap between versions. Starts are included, ends are not."""
     versions = spark.createDataFrame(
-        [(301, ts(1, 12), ts(3, 12), "Silva"), (301, ts(3, 12), None, "Pereira")],
-        "customer_id int, valid_from timestamp, valid_to timestamp, last_name string")
-    orders = spark.createDataFrame([(1099, 301, ts(2, 12)), (1100, 301, ts(1, 1)), (1101, 999, ts(5)),
-                                    (1102, 301, ts(3, 12))],
-                                   "order_id int, customer_id int, order_date timestamp")
-    got = point_in_time_join(orders, versions, "customer_id", "order_date", ["last_name"], spread_by=["order_id"])
-    assert _rows(got, "order_id", "last_name") == [(1099, "Silva"), (1100, None), (1101, None), (1102, "Pereira")]
-    split = point_in_time_join(orders, versions, "customer_id", "order_date", ["last_name"],
-                               spread_by=["order_id"], rows_per_split=1)
-    assert _rows(split, "order_id", "last_name") == _rows(got, "order_id", "last_name")
+        [(4, ts(2), ts(5), "bronze"), (4, ts(8), None, "gold"), (6, ts(3, 6), None, "silver")],
+        "customer_id int, valid_from timestamp, valid_to timestamp, tier string")
+    expected = {1: (4, ts(2), "bronze"), 2: (4, ts(5), None), 3: (4, ts(7, 23), None), 4: (4, ts(30), "gold"),
+                5: (6, ts(3, 5), None), 6: (6, ts(3, 6), "silver"), 7: (None, ts(9), None), 8: (5, ts(9), None)}
+    orders = spark.createDataFrame([(i, c, at) for i, (c, at, _) in expected.items()], "order_id int, customer_id int, order_date timestamp")
+    for rows_per_split in (1, 1000):
+        found = point_in_time_join(orders, versions, "customer_id", "order_date", ["tier"], spread_by=["order_id"],
+                                   rows_per_split=rows_per_split)
+        assert {r.order_id: r.tier for r in found.collect()} == {i: tier for i, (_, _, tier) in expected.items()}
 
 
 def test_hot_key_split_matches_plain_join(spark):
