@@ -312,6 +312,16 @@ def oldest_quarantine_age(spark: SparkSession, folder: str, as_of: dt.datetime =
     return H.oldest_quarantine_age(read_quarantine(spark, folder), as_of)
 
 
+def quarantine_backlog(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Open quarantine entries per landing log, the oldest one's age and the field that fails most."""
+    return H.quarantine_backlog(read_quarantine(spark, folder), as_of)
+
+
+def run_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily runs, failures, retries, rows and durations per source and stage."""
+    return H.run_performance(read_pipeline_runs(spark, folder))
+
+
 def stuck_runs(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     return H.stuck_runs(read_pipeline_runs(spark, folder), as_of)
 

@@ -196,6 +196,42 @@ def single_check_report(alerts: DataFrame) -> DataFrame:
                          message_of(F.array(alert_entry())).alias("message"))
 
 
+def quarantine_backlog(quarantine: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per landing log with open entries: how many, the oldest one's age, and the field most of them name.
+
+    An entry counts once for each field. Of fields named equally often the first by
+    code point is given; without any, top_field is null.
+    """
+    waiting = quarantine.where(F.col("status") == "open")
+    totals = waiting.groupBy("bronze_table").agg(F.count("*").alias("open_count"), F.min("quarantined_at").alias("_oldest"))
+    fields = (waiting.select("bronze_table", F.explode(F.array_distinct(F.transform("errors", lambda e: e["loc"]))).alias("field"))
+              .where("field is not null").groupBy("bronze_table", "field").agg(F.count("*").alias("n")))
+    top = fields.groupBy("bronze_table").agg(F.min(F.struct((-F.col("n")).alias("n"), "field")).alias("_top"))
+    age = (F.unix_micros(F.lit(as_of)) - F.unix_micros("_oldest")) / F.lit(MICROS_PER_HOUR)
+    return totals.join(top, "bronze_table", "left").select(
+        "bronze_table", "open_count", age.cast("double").alias("oldest_age_hours"), F.col("_top.field").alias("top_field"),
+        F.coalesce(-F.col("_top.n"), F.lit(0)).cast("long").alias("top_field_count"))
+
+
+def run_performance(runs: DataFrame) -> DataFrame:
+    """Runs, failures, retries, rows and durations per source, stage and UTC date of the start.
+
+    Rows and durations come from successful runs. median_seconds and p95_seconds are
+    durations that occurred: the smallest that half, or 95%, of the runs didn't exceed.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("started_at") / 86_400_000_000).cast("int"))
+    good = F.col("final_status") == "success"
+    handled = F.when(F.col("stage") == "ingestion", F.col("rows_extracted")).when(F.col("stage") == "validation", F.col("rows_inspected"))
+    rows = run_log(runs).select(
+        "*", day.alias("run_date"), F.when(good, handled).alias("_handled"),
+        F.when(good, (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1e6).alias("_seconds"))
+    return rows.groupBy(*SOURCE, "stage", "run_date").agg(
+        F.count("*").alias("runs"), F.count_if(F.col("final_status") == "failed").alias("failed_runs"),
+        F.count_if(F.col("finished_at").isNull()).alias("unfinished_runs"), F.count_if(F.col("attempts") > 1).alias("retried_runs"),
+        F.coalesce(F.sum("_handled"), F.lit(0)).cast("long").alias("rows_handled"),
+        *(F.expr(f"percentile_disc({p}) within group (order by _seconds)").alias(name) for p, name in ((0.5, "median_seconds"), (0.95, "p95_seconds"))))
+
+
 def landing_freshness(logs: dict[str, DataFrame], cadence_minutes: dict[str, int], as_of: dt.datetime) -> DataFrame:
     """Per landing log: its newest landing, minutes since it at ``as_of``, and whether a landing was missed.
 

@@ -242,6 +242,21 @@ def resolve_quarantine(store: WarehouseStore, run: Run) -> DataFrame:
     return store.quarantine()
 
 
+def review_quarantine(store: WarehouseStore, decisions: DataFrame, run: Run) -> DataFrame:
+    """Close open entries as someone decided; the whole quarantine afterwards.
+
+    ``decisions`` has quarantine_id and status. A status that doesn't close an entry is
+    refused. Entries that are closed already stay as they are, so a repeated run changes nothing.
+    """
+    closing = F.coalesce(F.col("status").isin(*QO.RESOLVED_STATUSES), F.lit(False))
+    if not decisions.where(~closing).isEmpty():
+        raise ValueError(f"a decision must be one of {', '.join(QO.RESOLVED_STATUSES)}")
+    still_open = store.quarantine().where("status = 'open'").select("quarantine_id")
+    chosen = decisions.groupBy("quarantine_id").agg(F.max("status").alias("status")).join(still_open, "quarantine_id", "left_semi")
+    store.append_resolutions(run.batch("review_quarantine"), chosen.withColumn("resolved_at", F.lit(run.now).cast("timestamp")))
+    return store.quarantine()
+
+
 # ---------------------------------------------------------------- silver, history, gold
 
 def refresh_silver(store: WarehouseStore, name: str, run: Run, full: bool = False) -> DataFrame:

@@ -144,3 +144,45 @@ def test_revenue_changes_are_whole_doubles(spark):
                                   "order_date_sk int, quantity int, p string").withColumn("unit_price", F.col("p").cast("decimal(10,2)"))
     found = revenue_period_comparison(lines).orderBy("month").collect()
     assert [(str(r.revenue), r.mom_change) for r in found] == [("30.00", None), ("0.00", -1.0), ("10.00", None), ("0.07", -9.93 / 10)]
+
+
+def test_backlog_and_decisions(spark):
+    from strata.operators.health import quarantine_backlog
+    from strata.spec import QUARANTINE_SCHEMA
+
+    def entry(i, table, status, day, *fields):
+        closed = None if status == "open" else ts(20)
+        return i, "made_up_db", table, None, table, i, [(f, "invalid_value", "made up") for f in fields], status, ts(day), closed
+
+    rows = [entry(1, "orders", "open", 3, "id", "status", "status"), entry(2, "orders", "open", 2, "status", None), entry(3, "orders", "wont_fix", 1, "id"),
+            entry(4, "products", "open", 9, "sku", "price"), entry(5, "shipments", "open", 9), entry(6, "customers", "superseded", 1)]
+    entries = spark.createDataFrame(rows, QUARANTINE_SCHEMA)
+    found = {tuple(r) for r in quarantine_backlog(entries, ts(10)).collect()}
+    assert found == {("orders", 2, 192.0, "status", 2), ("products", 1, 24.0, "price", 1), ("shipments", 1, 24.0, None, 0)}
+
+    store = _seeded(spark)
+    store.append_quarantine("first", entries)
+    decisions = spark.createDataFrame([(1, "wont_fix"), (3, "revalidated"), (4, "revalidated"), (99, "wont_fix")], "quarantine_id long, status string")
+    for _ in range(2):
+        after = {r.quarantine_id: (r.status, r.resolved_at is not None) for r in J.review_quarantine(store, decisions, RUN).collect()}
+        assert after == {1: ("wont_fix", True), 2: ("open", False), 3: ("wont_fix", True), 4: ("revalidated", True),
+                         5: ("open", False), 6: ("superseded", True)}
+    with pytest.raises(ValueError):
+        J.review_quarantine(store, spark.createDataFrame([(1, "open")], "quarantine_id long, status string"), RUN)
+
+
+def test_run_performance_of_one_day(spark):
+    """Made-up attempts: two good runs, one of them retried, one failed, one still running, one on the next day."""
+    from strata.operators.health import run_performance
+    from strata.spec import PIPELINE_RUNS_SCHEMA
+
+    def attempt(run, status, minute, length, rows=None, number=1, day=4):
+        start = ts(day, 23, minute)
+        values = {"run_id": run, "task_id": "t", "try_number": number, "stage": "ingestion", "source_system": "s", "resource": "r", "status": status,
+                  "started_at": start, "finished_at": None if length is None else start + dt.timedelta(seconds=length), "rows_extracted": rows}
+        return tuple(values.get(c) for c in PIPELINE_RUNS_SCHEMA.fieldNames())
+
+    runs = spark.createDataFrame([attempt("a", "success", 0, 1.5, 10), attempt("b", "failed", 1, 5), attempt("b", "success", 2, 4, 7, 2),
+                                  attempt("c", "failed", 3, 9), attempt("d", "running", 4, None), attempt("e", "success", 0, 2, day=5)], PIPELINE_RUNS_SCHEMA)
+    found = [tuple(r)[3:] for r in run_performance(runs).orderBy("run_date").collect()]
+    assert found == [(dt.date(2026, 1, 4), 4, 1, 1, 1, 17, 1.5, 64.0), (dt.date(2026, 1, 5), 1, 0, 0, 0, 0, 2.0, 2.0)]
