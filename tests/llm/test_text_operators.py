@@ -194,6 +194,18 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark, docs, empty):
     assert lines.without_repeated_lines(empty).count() == 0
 
 
+def test_a_beginning_that_many_lines_share_changes_nothing(spark):
+    rng = random.Random(5)
+    notices = ["posted by the night desk of the harbour, entry %0*d%s" % (rng.choice([4, 5]), rng.randrange(2000), rng.choice(["", " and more"]))
+               for _ in range(600)]
+    rows = [row(i, "\n".join(notices[i * 3:i * 3 + 3])) for i in range(200)]
+    expected = {(i // 3, i % 3) for i, line in enumerate(notices) if any(_one_edit(line, s) for s in notices[:i])}
+    for crowd in (3, 100):
+        found = lines.repeated_lines(spark.createDataFrame(rows, SCHEMA), crowd=crowd).collect()
+        assert {(r.doc_id, place) for r in found for place in r.places} == expected
+
+
+
 def test_benchmark_passages(spark, docs, odd_rows, empty):
     items = [("a", prose(1, 40)), ("b", "ONE"), ("b", prose(2, 15)), ("c", None), ("d", " ! "), ("e", prose(99, 20))]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
