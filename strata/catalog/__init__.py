@@ -57,9 +57,9 @@ def _layers(spark: SparkSession, folder: str, label: str, stage: bool = True) ->
 
 def _silver_query(name: str):
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return _layers(spark, folder, f"silver_{name}", stage=False).silver(name)
+        return J.refresh_silver(_store(spark, folder, f"silver_{name}"), name, _run(f"silver_{name}", AS_OF))
     query.__name__ = f"silver_{name}"
-    query.__doc__ = f"Current state of each {name[:-1].replace('_', ' ')}: latest valid, unquarantined version."
+    query.__doc__ = f"Merge landed {name.replace('_', ' ')} into their current state and return the table written."
     return query
 
 
@@ -144,8 +144,8 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- history and gold
 
 def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer history: one row per version seen by per-landing snapshots."""
-    return _layers(spark, folder, "customer_snapshot", stage=False).history()
+    """Write the customer history, one row per version seen by per-landing snapshots, and return it."""
+    return J.refresh_history(_store(spark, folder, "customer_snapshot"), _run("customer_snapshot", AS_OF))
 
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,11 +170,13 @@ def with_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder, "dim_product", stage=False).dim_product()
+    """Write current products with the unknown member, and return them."""
+    return _layers(spark, folder, "dim_product").dim_product()
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder, "dim_customer", stage=False).dim_customer()
+    """Write every customer version with the unknown member, and return them."""
+    return _layers(spark, folder, "dim_customer").dim_customer()
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,15 +160,13 @@ def fct_order_items(silver_order_items: DataFrame, silver_orders: DataFrame, sil
     """Lines of known orders with customer version, product key, order date key, quantity and price.
 
     Lines whose order is not in silver are dropped; lines whose product is
-    unknown get ``'-1'``.
+    unknown get ``'-1'``. Orders get their customer version before they meet their
+    lines, so that join has fewer rows and hot keys are counted on stored tables.
     """
-    lines = silver_order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
-    orders = silver_orders.select("order_id", "customer_id", "order_date")
-    with_order = lines.join(orders, "order_id", "inner")
-    with_customer = attach_customer_version(with_order, history, spread_by=["order_item_id"],
-                                            rows_per_split=rows_per_split)
-    with_product = lookup_product(with_customer, silver_products, spread_by=["order_item_id"],
-                                  rows_per_split=rows_per_split)
-    return with_product.select(
+    orders = attach_customer_version(silver_orders.select("order_id", "customer_id", "order_date"), history,
+                                     spread_by=["order_id"], rows_per_split=rows_per_split)
+    lines = lookup_product(silver_order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price"),
+                           silver_products, spread_by=["order_item_id"], rows_per_split=rows_per_split)
+    return lines.join(orders, "order_id").select(
         id_key(F.col("order_item_id")).alias("order_item_sk"), "order_item_id", "order_id", "customer_sk",
         "product_sk", "quantity", "unit_price", instant_date_key(F.col("order_date")).alias("order_date_sk"))

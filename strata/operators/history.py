@@ -22,7 +22,7 @@ versions and closes open ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import DEFAULT_ROWS_PER_SPLIT, split_hot_keys_join, within
@@ -87,7 +87,8 @@ def extend_history(history: DataFrame, new_cands: DataFrame, key: str,
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
                        take: list[str], spread_by: list[str] | None = None,
-                       rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+                       rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT,
+                       hot: list[Row] | None = None) -> DataFrame:
     """Attach to each fact the ``take`` columns of the version valid at its time ``at``.
 
     The version matches when ``valid_from <= at < valid_to`` (a null
@@ -97,6 +98,6 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
     dim = versions.select(key, "valid_from", "valid_to", *[c for c in take if c not in ("valid_from", "valid_to")])
     joined = split_hot_keys_join(facts, dim, [key], "left", spread_by=spread_by,
                                  condition=within(at, "valid_from", "valid_to"),
-                                 rows_per_split=rows_per_split)
+                                 rows_per_split=rows_per_split, hot=hot)
     keep = list(facts.columns) + [c for c in take if c not in facts.columns]
     return joined.select(*keep)

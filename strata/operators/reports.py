@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dimensional import UNKNOWN_KEY, UNKNOWN_TEXT
 from strata.operators.history import point_in_time_join
-from strata.operators.joins import DEFAULT_ROWS_PER_SPLIT, split_hot_keys_join
+from strata.operators.joins import DEFAULT_ROWS_PER_SPLIT, hot_keys, split_hot_keys_join
 
 EXCLUDED_STATUSES = ("cancelled", "returned")
 PENDING_STATUS = "processing"
@@ -77,14 +77,12 @@ def revenue_by_country(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return by_country.select("country", "revenue", "orders", _rank_desc("revenue").alias("rank"))
 
 
-def category_performance(lines: DataFrame, dim_product: DataFrame,
-                         rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+def category_performance(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue, units and distinct orders per current product category, ranked by revenue."""
     per_product_order = _per_order(lines, "product_sk")
     categories = dim_product.select("product_sk", "category")
-    joined = split_hot_keys_join(per_product_order, categories, ["product_sk"], "left",
-                                 spread_by=["order_id"], rows_per_split=rows_per_split)
-    joined = joined.withColumn("category", F.coalesce(F.col("category"), F.lit(UNKNOWN_TEXT)))
+    joined = per_product_order.join(categories, "product_sk", "left").withColumn(
+        "category", F.coalesce(F.col("category"), F.lit(UNKNOWN_TEXT)))
     per_category_order = joined.groupBy("category", "order_id").agg(F.sum("revenue").alias("revenue"),
                                                                    F.sum("units").alias("units"))
     by_category = per_category_order.groupBy("category").agg(
@@ -159,13 +157,13 @@ def customer_country_at_order(silver_orders: DataFrame, history: DataFrame, silv
                               rows_per_split: int | None = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Each order's customer country at order time next to the customer's current country."""
     orders = silver_orders.select("order_id", "customer_id", "order_date")
+    hot = hot_keys(orders, ["customer_id"], rows_per_split)
     at_order = point_in_time_join(orders, history.select("customer_id", "valid_from", "valid_to",
                                                          F.col("country").alias("country_at_order")),
                                   "customer_id", "order_date", ["country_at_order"], spread_by=["order_id"],
-                                  rows_per_split=rows_per_split)
+                                  hot=hot)
     current = silver_customers.select("customer_id", F.col("country").alias("current_country"))
-    joined = split_hot_keys_join(at_order, current, ["customer_id"], "left", spread_by=["order_id"],
-                                 rows_per_split=rows_per_split)
+    joined = split_hot_keys_join(at_order, current, ["customer_id"], "left", spread_by=["order_id"], hot=hot)
     known = F.col("country_at_order").isNotNull() & F.col("current_country").isNotNull()
     return joined.select(
         "order_id", "customer_id", "order_date",
