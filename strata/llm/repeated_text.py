@@ -6,15 +6,18 @@ corpus, the text is first cut where equal strings are sure to meet: every string
 of ``length`` bytes is assigned to its anchor, the 16 bytes inside it with the
 smallest hash. Equal strings have equal anchors, so only text around anchors that
 occur repeatedly is looked at, and all text around one anchor goes to one shard.
+Where an anchor is too common for that, its strings must agree in ever more bytes
+around it to share a shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.suffix_array import repeated_prefixes
@@ -24,6 +27,8 @@ ANCHOR_BYTES = 16
 FACTOR = 0x9E3779B97F4A7C15
 #: Bytes of text that anchors are sought in, and that a suffix array is built for, at a time.
 TEXT_AT_ONCE, SHARD_BYTES = 1 << 19, 1 << 21
+#: Pieces of text that may share a shard before more of their bytes have to agree.
+CROWD = 20_000
 #: Never part of UTF-8 text.
 SEPARATOR = b"\xff"
 
@@ -45,9 +50,9 @@ def _runs(there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, first, last) of strings of ``length`` bytes by common anchor, and the starts of
-    strings found to be repeated within a few bytes.
+def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(anchor, first, last, place) of strings of ``length`` bytes by common anchor, which stands at
+    place, and the starts of strings found to be repeated within a few bytes.
 
     Strings of a periodic text that equal an earlier one less than ``length`` bytes before
     are left out: the earlier one stands for them.
@@ -74,7 +79,7 @@ def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     first = np.flatnonzero(breaks)
     last = np.append(first[1:], count) - 1
     keep = ~later[first]
-    return hashes[place[first[keep]]].view(np.int64), first[keep], last[keep], np.flatnonzero(near)
+    return hashes[place[first[keep]]].view(np.int64), first[keep], last[keep], place[first[keep]], np.flatnonzero(near)
 
 
 def _covered(starts: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,41 +91,42 @@ def _covered(starts: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
-    """(text_key, anchor, a, b): strings starting at a to b have that anchor; without one, bytes a to b are repeated."""
+    """(text_key, anchor, a, b, place): strings starting at a to b have the anchor at place; without one, bytes a to b are repeated."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            out: list[list[np.ndarray]] = [[], [], [], []]
+            out: list[list[np.ndarray]] = [[], [], [], [], []]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 whole = np.frombuffer(text, np.uint8)
                 for at in range(0, len(whole) - length + 1, TEXT_AT_ONCE):
                     data = whole[at:at + TEXT_AT_ONCE + length - 1]
-                    anchor, first, last, near = anchored(data, length)
+                    anchor, first, last, place, near = anchored(data, length)
                     a, b = _covered(near, length, len(data)) if len(near) else (near, near)
                     for column, x in zip(out, (np.full(len(anchor) + len(a), key), np.append(anchor, np.zeros(len(a), np.int64)),
-                                               np.append(first, a) + at, np.append(last, b) + at)):
+                                               np.append(first, a) + at, np.append(last, b) + at, np.append(place, a) + at)):
                         column.append(x)
                     out.append(np.arange(len(anchor) + len(a)) < len(anchor))
-            if len(out) > 4:
-                key, anchor, a, b = (np.concatenate(x) for x in out[:4])
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(anchor, mask=~np.concatenate(out[4:])), pa.array(a), pa.array(b)],
-                                                 ["text_key", "anchor", "a", "b"])
+            if len(out) > 5:
+                key, anchor, a, b, place = (np.concatenate(x) for x in out[:5])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(anchor, mask=~np.concatenate(out[5:])), *map(pa.array, (a, b, place))],
+                                                 ["text_key", "anchor", "a", "b", "place"])
 
-    return texts.select("text_key", F.col("text").cast("binary")).mapInArrow(batches, "text_key long, anchor long, a long, b long")
+    return texts.select("text_key", F.col("text").cast("binary")).mapInArrow(
+        batches, "text_key long, anchor long, a long, b long, place long")
 
 
 def _cut(texts: DataFrame) -> DataFrame:
-    """(anchor, text_key, a, part): the bytes of each of a text's ``spans``."""
+    """(anchor, text_key, a, part, lead): the bytes of each of a text's ``spans``, and how many precede the anchor."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            out = [(s["anchor"], key, s["a"], text[s["a"]:s["end"]])
+            out = [(s["anchor"], key, s["a"], text[s["a"]:s["end"]], s["place"] - s["a"])
                    for key, text, spans in zip(*(batch.column(i).to_pylist() for i in range(3))) for s in spans]
             for i in range(0, len(out), 20_000):
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out[i:i + 20_000]), kinds)], ["anchor", "text_key", "a", "part"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out[i:i + 20_000]), kinds)], ["anchor", "text_key", "a", "part", "lead"])
 
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    return texts.select("text_key", F.col("text").cast("binary"), "spans").mapInArrow(batches, "anchor long, text_key long, a long, part binary")
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32())
+    return texts.select("text_key", F.col("text").cast("binary"), "spans").mapInArrow(batches, "anchor long, text_key long, a long, part binary, lead int")
 
 
 def _repeats(parts: DataFrame, length: int) -> DataFrame:
@@ -153,15 +159,61 @@ def _repeats(parts: DataFrame, length: int) -> DataFrame:
         if held:
             yield search(held)
 
-    return (parts.repartition("anchor").sortWithinPartitions("anchor")
+    return (parts.select("anchor", "text_key", "a", "part").repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(batches, "text_key long, a long, b long"))
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def _halved(parts: DataFrame, length: int, width: int) -> DataFrame:
+    """Divide the strings of each part in two by the distance from their start to the anchor.
+
+    ``parts`` has low, the least such distance in it; the halves span ``width`` distances each.
+    Strings of one half have bytes in common, which become part of their anchor. Equal strings
+    are equally far from equal anchors, so they stay together.
+    """
+    def half(low: Column) -> Column:
+        first = F.greatest(F.col("lead") - low - width + 1, F.lit(0))
+        last = F.least(F.col("lead") - low, F.octet_length("part") - length)
+        common = F.substring("part", F.col("lead") - low + 1, F.lit(length - width + 1))
+        return F.when(first <= last, F.struct(
+            F.xxhash64("anchor", low, common).alias("anchor"), "text_key", (F.col("a") + first).alias("a"),
+            F.substring("part", first + 1, last - first + length).alias("part"), (F.col("lead") - first).alias("lead"), low.alias("low")))
+
+    halves = F.filter(F.array(half(F.col("low")), half(F.col("low") + width)), lambda h: h.isNotNull())
+    return parts.select(F.explode(halves).alias("h")).select("h.*").withColumn("same", F.xxhash64("part"))
+
+
+def _thinned(parts: DataFrame, length: int, crowd: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Repeated bytes (text_key, a, b) among parts with very common anchors, and the parts left to search.
+
+    Parts that are equal as a whole are repeated, and one of them stands for all from there on.
+    What still crowds around an anchor is halved again, at the latest until each part is one string.
+    """
+    repeated, left = [], []
+    width = 1 << (length - 1).bit_length()
+    rows = parts.dropDuplicates(["text_key", "a"]).withColumn("low", F.lit(0))  # equal texts are cut once
+    while width > 1:
+        width //= 2
+        halves = staged(_halved(rows, length, width), "halved-parts")
+        kinds = staged(halves.groupBy("anchor", "low", "lead", "same").agg(
+            F.count("*").alias("n"), F.min(F.struct("text_key", "a", "part")).alias("one")), "different-parts")
+        twins = kinds.where("n > 1").select("anchor", "lead", "same")
+        repeated.append(halves.join(joined_if_small(twins, twins.count(), 24), ["anchor", "lead", "same"], "left_semi")
+                        .select("text_key", "a", (F.col("a") + F.octet_length("part")).alias("b")))
+        met = staged(kinds.groupBy("anchor").agg(F.count("*").alias("met")).where("met > 1"), "common-anchors")
+        rows = kinds.join(joined_if_small(met, met.count(), 16), "anchor").select("anchor", "one.*", "lead", "low", "met")
+        left.append(rows.where(F.col("met") <= crowd))
+        rows = rows.where(F.col("met") > crowd)
+        if rows.isEmpty():
+            break
+    return repeated, left
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """(text_key, copies, spans) for each text with repeated bytes; spans are sorted runs (a, b) of them.
 
     text_key is xxhash64 of the text. A text that several rows have is repeated whole,
-    if it has ``length`` bytes; it is searched for once.
+    if it has ``length`` bytes; it is searched for once. ``crowd`` changes the work, not
+    the result: see ``_thinned``.
     """
     keyed = docs.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("text_key"), "doc_id", "text")
     found = staged(_anchors(keyed, length), "anchors")
@@ -170,11 +222,20 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size"))
     texts = staged(texts, "texts")
     spans = staged(found.join(same.select("anchor"), "anchor").distinct().groupBy("text_key")
-                   .agg(F.collect_list(F.struct("anchor", "a", (F.col("b") + length).alias("end"))).alias("spans"))
+                   .agg(F.collect_list(F.struct("anchor", "a", (F.col("b") + length).alias("end"), "place")).alias("spans"))
                    .join(texts.select("text_key", "first_id"), "text_key"), "repeated-anchors")
     rows, places = spans.agg(F.count("*"), F.sum(F.size("spans"))).first()
     one_each = (keyed.join(joined_if_small(spans, rows + (places or 0), 24), "text_key").where(F.col("doc_id").eqNullSafe(F.col("first_id"))))
-    covered = (_repeats(_cut(one_each), length)
+    parts = _cut(one_each)
+    crowded = staged(spans.select(F.explode("spans.anchor").alias("anchor")).groupBy("anchor").agg(F.count("*").alias("n"))
+                     .where(F.col("n") > crowd).select("anchor"), "crowded-anchors")
+    known: list[DataFrame] = []
+    if n := crowded.count():
+        parts, crowded = staged(parts, "parts"), joined_if_small(crowded, n, 8)
+        known, left = _thinned(parts.join(crowded, "anchor", "left_semi"), length, crowd)
+        parts = reduce(DataFrame.unionByName, [x.select("anchor", "text_key", "a", "part") for x in left],
+                       parts.join(crowded, "anchor", "left_anti").select("anchor", "text_key", "a", "part"))
+    covered = (reduce(DataFrame.unionByName, known, _repeats(parts, length))
                .unionByName(found.where("anchor is null").select("text_key", "a", "b"))
                .unionByName(texts.where("copies > 1").select("text_key", F.lit(0).cast("long").alias("a"), F.col("size").cast("long").alias("b"))))
     joined = F.aggregate(

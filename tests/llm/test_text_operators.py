@@ -163,6 +163,20 @@ def test_repeated_text_goes_byte_for_byte(docs, odd_rows, empty):
     assert repeated_text.without_repeated_text(empty).count() == 0
 
 
+def test_a_passage_that_most_documents_share_changes_nothing(spark):
+    rng, shared = random.Random(8), prose(50, 120)
+    texts = [prose(100 + i, rng.randint(1, 30)) + shared[rng.choice([0, 0, 7, 90]):rng.choice([420, 500, 500])] + prose(rng.randrange(200, 204), 40)
+             for i in range(60)]
+    data = [t.encode() for t in texts]
+    counts = Counter(t[i:i + 200] for t in data for i in range(len(t) - 199))
+    expected = {i: {k for at in range(len(t) - 199) if counts[t[at:at + 200]] > 1 for k in range(at, at + 200)} for i, t in enumerate(data)}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    keys = {r.k: r.doc_id for r in docs.select("doc_id", F.xxhash64("text").alias("k")).collect()}
+    for crowd in (5, 1000):
+        found = {keys[r.text_key]: {k for s in r.spans for k in range(s.a, s.b)} for r in repeated_text.repeated_spans(docs, 200, crowd).collect()}
+        assert found == {i: gone for i, gone in expected.items() if gone}
+
+
 def _one_edit(a: str, b: str) -> bool:
     if abs(len(a) - len(b)) > 1:
         return False
