@@ -14,6 +14,7 @@ query returns; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from strata.functions.keys import version_key
 from strata.operators import dimensional as G
 from strata.operators import health as H
 from strata.operators import quarantine as QO
+from strata.operators import reconcile as RC
 from strata.operators import reports as B
 from strata.operators.history import point_in_time_join as _pit
 from strata.operators.merge import (exclude_quarantined as _exclude, latest_per_key as _latest,
@@ -392,6 +394,19 @@ def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
     return L.high_water_marks(read_all_bronze(spark, folder))
 
 
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields found in each landing log against the declared ones."""
+    return RC.schema_drift(read_all_bronze(spark, folder))
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows that silver lacks, has outdated or has otherwise, and whether the next ingest mends them."""
+    layers = _layers(spark, folder, "reconcile_sources").prepare(*ENTITIES)
+    found = [RC.differences(layers.source(n), layers.silver(n), e, L.log_state(layers.bronze(n)).select("landed_through").scalar())
+             .select(F.lit(n).alias("resource"), "*") for n, e in ENTITIES.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 # ---------------------------------------------------------------- jobs that write
 
 def _store(spark: SparkSession, folder: str, label: str) -> WarehouseStore:
@@ -427,6 +442,14 @@ def land_bronze(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> D
     return landed
 
 
+def backfill_missed(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Land the source rows that incremental ingests can no longer reach; return them."""
+    store, run = _store(spark, folder, "backfill_missed"), _run("backfill_missed", now)
+    landed = J.concurrently(*[lambda n=n: J.backfill(store, n, run) for n in ENTITIES])
+    return reduce(DataFrame.unionByName, [df.select(F.lit(n).alias("resource"), "id", "updated_at", "ingestion_id", "ingested_at", "payload")
+                                          for n, df in zip(ENTITIES, landed)])
+
+
 def _screen_query(name: str):
     def query(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
         return J.screen(_store(spark, folder, f"screen_{name}"), name, _run(f"ingest_{name}", now))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from strata.operators import dimensional as G
 from strata.operators import health as H
 from strata.operators import quarantine as QO
+from strata.operators import reconcile as RC
 from strata.operators.history import extend_history, snapshot_history
 from strata.operators.merge import candidates, merge_increment, silver
 from strata.operators.validate import validate
@@ -174,6 +175,25 @@ def ingest(store: WarehouseStore, name: str, run: Run) -> DataFrame:
     return landed
 
 
+def backfill(store: WarehouseStore, name: str, run: Run) -> DataFrame:
+    """Land again the source rows that the warehouse lacks and no later ingest would extract.
+
+    They are no later than the ingestion mark, which stays where it is. A rerun of the
+    same run replaces its batch, and a later run finds nothing left to land.
+    """
+    task = f"backfill_{name}.{run.source_system}"
+    batch = run.batch(task)
+    with Attempt(store, run, task, "backfill", name) as attempt:
+        through, last_id = landing_state(store, name, run.source_system, exclude_batch=batch)
+        current = silver(store.log(name, exclude_batch=batch), store.quarantine(), ENTITIES[name])
+        found = RC.differences(store.source(name), current, ENTITIES[name], F.lit(through).cast("timestamp"))
+        missed = RC.current_source(store.source(name)).join(RC.out_of_reach(found), "id", "left_semi")
+        encoded = missed.select("id", "updated_at", L.encode_payload(missed).alias("payload"))
+        landed, count, _, _ = land_batch(store, name, batch, encoded, run.now, last_id or 0)
+        attempt.finish(rows_extracted=count, rows_loaded=count)
+    return landed
+
+
 # ---------------------------------------------------------------- screening
 
 def quarantine_rows(rejects: DataFrame, table: str, base_id: int, id_floor: int, now: dt.datetime,
