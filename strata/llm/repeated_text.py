@@ -133,18 +133,24 @@ def _repeats(parts: DataFrame, length: int) -> DataFrame:
     """(text_key, a, b): repeated bytes, from suffix arrays over the parts that share anchors."""
 
     def search(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        rows = list({(key, a): (key, a, part) for _, key, a, part in rows}.values())  # equal texts are cut once
-        data = np.frombuffer(SEPARATOR.join(r[2] for r in rows), np.uint8)
-        sizes = np.array([len(r[2]) for r in rows])
+        kinds: dict[tuple[int, bytes], dict[tuple[int, int], None]] = {}  # equal parts are sorted once
+        for anchor, key, a, part in rows:
+            kinds.setdefault((anchor, part), {})[key, a] = None
+        data = np.frombuffer(SEPARATOR.join(part for _, part in kinds), np.uint8)
+        sizes = np.array([len(part) for _, part in kinds])
         begins = np.cumsum([0, *(sizes[:-1] + 1)])
         steps = np.zeros(len(data) + 1, np.int8)
         steps[begins], steps[begins + sizes - length + 1] = 1, -1
         starts = np.flatnonzero(np.cumsum(steps)[:-1])
         a, b = _covered(starts[repeated_prefixes(data, starts, length)], length, len(data))
         owner = np.searchsorted(begins, a, "right") - 1
-        offset = np.array([r[1] for r in rows])[owner] - begins[owner]
-        return pa.RecordBatch.from_arrays([pa.array(np.array([r[0] for r in rows])[owner]), pa.array(a + offset), pa.array(b + offset)],
-                                          ["text_key", "a", "b"])
+        once = np.array([len(places) == 1 for places in kinds.values()])
+        a, b, owner = (x[once[owner]] for x in (a, b, owner))
+        first = np.array([next(iter(places)) for places in kinds.values()], np.int64)[owner]
+        again = np.array([(key, at, at + len(part)) for (_, part), places in kinds.items() if len(places) > 1 for key, at in places],
+                         np.int64).reshape(-1, 3)
+        found = np.concatenate([np.stack([first[:, 0], a - begins[owner] + first[:, 1], b - begins[owner] + first[:, 1]], 1), again])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in np.ascontiguousarray(found.T)], ["text_key", "a", "b"])
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, int, bytes]] = []
