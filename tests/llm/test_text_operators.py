@@ -192,15 +192,14 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark, docs, empty):
         for line in rng.sample(known, 5):
             at, kind = rng.randrange(len(line)), rng.randrange(4)
             own.append([line, line[:at] + "#" + line[at:], line[:at] + line[at + 1:], line[:at] + "#" + line[at + 1:]][kind])
-        rows.append(row(i, "\n".join([*own, "short", "short"])))
+        rows.append(row(i, "\n".join([*own, "short", "", "short", f"short {i % 9}", " \t", ""])))
     seen, expected = [], {}
     for doc_id, text, *_ in rows:
         kept = []
         for line in text.split("\n"):
-            if len(line) < 20 or not any(_one_edit(line, s) for s in seen):
+            if not line.strip() or not (line in seen or len(line) >= 20 and any(len(s) >= 20 and _one_edit(line, s) for s in seen)):
                 kept.append(line)
-            if len(line) >= 20:
-                seen.append(line)
+            seen.append(line)
         expected[doc_id] = "\n".join(kept)
     found = lines.without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.text for r in found} == expected and all(r.n_chars == len(r.text) for r in found)
