@@ -18,6 +18,8 @@ from strata.llm.tables import read
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter."""
     model = language.train(docs)
+    if not model.languages:  # no document is labelled
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     own = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c != "text"}  # no name is taken
     found = language.identify(docs.withColumnsRenamed(own), model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))

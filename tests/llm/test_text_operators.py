@@ -284,6 +284,8 @@ def test_pipeline_steps_keep_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([("a", prose(3, 30_000))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     known = pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert {r.doc_id for r in known.collect()} == {1, 2, 3, 4, 8, 9, 10, 11, 12, 13}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in pipeline.keep_known_languages(spark, unlabelled, "").collect()) == sorted(r.doc_id for r in known.collect())
     left = pipeline.drop_benchmark_passages(spark, pipeline.drop_near_duplicates(spark, pipeline.drop_repeated_lines(spark, known, ""), ""), str(tmp_path))
     assert left.columns == docs.columns
     assert {1, 4, 8, 10, 12} <= {r.doc_id for r in left.collect()} and 9 not in {r.doc_id for r in left.collect()}
