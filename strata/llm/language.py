@@ -77,15 +77,17 @@ LETTERS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def train(labelled: DataFrame, documents_per_language: int = 3000) -> LanguageModel:
     """Model from the rows of ``labelled`` (text, lang) in which neither is null.
 
-    Of a language with more than about ``documents_per_language`` documents only so
-    many are read, chosen by a hash of the text. Without rows the model knows no language.
+    Copies of a text count once. Of a language with more than about
+    ``documents_per_language`` different texts only so many are read, chosen by a hash
+    of the text. Without rows the model knows no language.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = dict(rows.groupBy("lang").count().collect())
+    sizes = dict(rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     if not sizes:
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0)))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents_per_language / n))))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = chosen.dropDuplicates(["lang", "text"])
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:

@@ -85,6 +85,15 @@ def test_languages(spark, empty, docs):
     assert {r.lang_pred for r in language.identify(docs, language.train(empty)).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_languages_texts(spark):
+    texts = [("aa", "ka to mi " * 9)] * 400 + [("bb", f"schung ver {prose(i, 5)}") for i in range(40)]
+    model = language.train(spark.createDataFrame([row(i, t, lang) for i, (lang, t) in enumerate(texts)], SCHEMA), documents_per_language=4)
+    assert model.predict(b"to mi ka to mi")[0] == "aa"
+    once = language.train(spark.createDataFrame([row(1, texts[0][1], "aa")], SCHEMA))
+    copied = language.train(spark.createDataFrame([row(i, texts[0][1], "aa") for i in range(50)], SCHEMA))
+    assert (once.costs == copied.costs).all()
+
+
 def test_code_lengths_are_those_of_the_context_tree():
     """Every context's costs leave no more than one unit of probability."""
     counts = np.zeros((4, 4, 4))
