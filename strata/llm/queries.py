@@ -36,14 +36,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they and the next document are."""
+    """Anchors and fingerprint of each document, the fingerprint of an edited copy, and how alike they and the next document are."""
     rows = syncmers.edited(syncmers.with_next(read(spark, folder, "documents")))
     printed = rows.withColumn("edited_print", syncmers.fingerprint(F.col("edited_text")))
     return printed.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
         syncmers.as_text(F.col("print")).alias("fingerprint"), syncmers.as_text(F.col("edited_print")).alias("edited_fingerprint"),
         syncmers.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        syncmers.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+        syncmers.likeness(F.col("print"), F.col("next_print")).alias("near_next"), syncmers.placed_anchors(F.col("text")).alias("anchors"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,25 +21,37 @@ ANCHORS = 64
 ROWS_PER_RANGE, MAX_RANGES = 1000, 10_000
 
 
-def anchors(text: Column) -> Column:
-    """Hashes of a text's anchors; a text of one to four words is a single anchor."""
+def placed_anchors(text: Column) -> Column:
+    """A text's anchors in order, each with its first word's number from 0 and its hash.
+
+    A text of one to four words, or of more without an anchor among them, is a single anchor.
+    """
+
+    def placed(at: Column, hash_: Column) -> Column:
+        return F.struct(at.cast("int").alias("word"), hash_.alias("hash"))
 
     def edges(pairs: Column) -> Column:
         def anchor(first: Column, i: Column) -> Column:
             second, third, last = (F.get(pairs, i + k) for k in (1, 2, 3))
-            return F.when(last.isNotNull() & (F.least(second, third) >= F.least(first, last)), F.xxhash64(first, third, last))
+            return F.when(last.isNotNull() & (F.least(second, third) >= F.least(first, last)), placed(i, F.xxhash64(first, third, last)))
 
         return F.filter(F.transform(pairs, anchor), lambda a: a.isNotNull())
 
     def of(words: Column) -> Column:
         pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
-        return (F.when(F.size(words) == 0, F.array().cast("array<bigint>"))
-                .when(F.size(words) < 5, F.array(F.xxhash64(words)))
-                .otherwise(let(F.slice(pairs, 1, F.size(words) - 1), edges)))
+        whole = F.array(placed(F.lit(0), F.xxhash64(words)))
+        return (F.when(F.size(words) == 0, F.array().cast("array<struct<word:int,hash:bigint>>"))
+                .when(F.size(words) < 5, whole)
+                .otherwise(let(let(F.slice(pairs, 1, F.size(words) - 1), edges), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))))
 
     return let(F.filter(F.split(text, WORD_END), lambda w: w != ""), of)
 
 
+def anchors(text: Column) -> Column:
+    """Hashes of a text's anchors."""
+    return placed_anchors(text)["hash"]
+
+
 def fingerprint(text: Column) -> Column:
     """The smallest ``ANCHORS`` anchor hashes, in order, as numbers of 32 bits."""
     short = F.transform(anchors(text), lambda a: a.bitwiseAND(F.lit(0xFFFFFFFF)))

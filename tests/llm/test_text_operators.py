@@ -46,6 +46,20 @@ def test_syncmers_by_definition(spark):
     assert len(plain[0]) > 40 and set(plain[0]) <= set(longer[0]) and len(longer[0]) <= len(plain[0]) + 1
 
 
+def test_different_short_texts_are_not_alike(spark):
+    texts = [prose(i, 5 + i % 2) for i in range(40)]
+    rows = spark.createDataFrame([(a, b) for a, b in zip(texts, texts[1:])], "a string, b string")
+    a, b = (syncmers.fingerprint(F.col(c)) for c in "ab")
+    assert all(r.n > 0 and r.near == 0 for r in rows.select(F.size(a).alias("n"), syncmers.likeness(a, b).alias("near")).collect())
+
+
+def test_a_shared_passage_has_its_anchors_at_its_place(spark):
+    passage = prose(20, 400)
+    rows = spark.createDataFrame([(passage,), (prose(21, 900) + " " + passage,)], "text string")
+    alone, within = (r[0] for r in rows.select(syncmers.placed_anchors(F.col("text"))).collect())
+    assert len(alone) > syncmers.ANCHORS and {(a.word + 900, a.hash) for a in alone} <= {(a.word, a.hash) for a in within}
+
+
 def test_quality_is_learned_from_document_labels(spark):
     """Made-up junk: the same prose with signs glued to its words."""
     rows = [row(i, prose(i, 150) if i % 2 else re.sub(" ", "### ", prose(i, 150))) for i in range(120)] + [row(500, None), row(501, "")]
