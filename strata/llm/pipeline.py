@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that repeat an earlier line, up to one edit; every document stays."""
+    """Take out lines that repeat an earlier line, up to one edit or one in 40 characters; every document stays."""
     return lines.without_repeated_lines(docs, min_chars=20, edits=1).select(*docs.columns)
 
 

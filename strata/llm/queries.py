@@ -71,7 +71,7 @@ def documents_without_repeated_text(spark: SparkSession, folder: str) -> DataFra
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without lines that an earlier line repeats, up to one edit."""
+    """Each document's text without lines that repeat an earlier line, up to one edit or one in 40 characters."""
     cleaned = lines.without_repeated_lines(read(spark, folder, "documents"), min_chars=20, edits=1)
     return cleaned.select("doc_id", "lines_removed", "n_chars", "text")
 

@@ -242,6 +242,33 @@ def test_a_beginning_that_many_lines_share_changes_nothing(spark):
 
 
 
+def _distance(a: str, b: str) -> int:
+    before = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row_ = [i]
+        for j, y in enumerate(b, 1):
+            row_.append(min(before[j] + 1, row_[-1] + 1, before[j - 1] + (x != y)))
+        before = row_
+    return before[-1]
+
+
+def test_longer_lines_may_have_more_edits(spark):
+    """Lines around the borders of the length bands, with scattered edits up to and beyond what is allowed."""
+    rng, lines_ = random.Random(11), []
+    for size in (79, 81, 100, 159, 161, 163, 240, 321):
+        base = prose(size, 120)[:size]
+        for n in range(size // 40 + 3):
+            line = base
+            for part in range(n):
+                at = min(len(line) - 1, (2 * part + 1) * size // (2 * n) + rng.randint(-2, 2))
+                line = line[:at] + rng.choice(["#", "", "#" + line[at]]) + line[at + 1:]
+            lines_.append(line)
+    rng.shuffle(lines_)
+    expected = {i for i, x in enumerate(lines_) if any(_distance(x, y) <= max(1, min(len(x), len(y)) // 40) for y in lines_[:i])}
+    found = lines.repeated_lines(spark.createDataFrame([row(i, x) for i, x in enumerate(lines_)], SCHEMA)).collect()
+    assert {r.doc_id for r in found} == expected and 10 < len(expected) < len(lines_)
+
+
 def test_benchmark_passages(spark, docs, odd_rows, empty):
     items = [("a", prose(1, 40)), ("b", "ONE"), ("b", prose(2, 15)), ("c", None), ("d", " ! "), ("e", prose(99, 20))]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
