@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import contamination, language, lines, packing, quality, repeated_text, shards, simhash, syncmers, url_rules
+from strata.llm import (contamination, filter_audit, language, lines, packing, quality, repeated_text, shards, simhash, spelling, syncmers,
+                        toxicity, url_rules)
 from strata.llm.tables import read
 
 URL_RULES = [url_rules.Rule("block", "net", "/"), url_rules.Rule("allow", "example.net", "/en/"),
@@ -103,3 +104,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each URL of ``pages`` is allowed or blocked, and by which rule."""
     return (url_rules.judge(read(spark, folder, "pages").select("page_id", "url"), URL_RULES)
             .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, learned from four fifths of ``labels``."""
+    docs, held_out = read(spark, folder, "documents"), fold(F.col("doc_id"), 5) == 0
+    model = toxicity.train(docs, read(spark, folder, "labels").where(~held_out))
+    return (toxicity.with_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), F.col("toxicity_score").alias("score"),
+                    (F.col("toxicity_score") >= 0.5).cast("int").alias("predicted")))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of the documents with the more common form it is a variant of; one word in 97 loses a letter first."""
+    return spelling.variants(spelling.word_counts(read(spark, folder, "documents"), typo_in=97))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, by language."""
+    return filter_audit.audit(filter_audit.failures(read(spark, folder, "documents"), read(spark, folder, "labels")))
