@@ -2,29 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import new_run_dir
+from strata.sources.tables import hadoop_path
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+#: The tables that ``staged`` has written since ``temporary_tables`` began.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def staged(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later steps then start from a stored table: they neither repeat the work
-    before it nor lose it with an executor.
+    before it nor lose it with an executor. With ``keep`` the table outlasts
+    ``temporary_tables``.
     """
-    path = new_run_dir(df.sparkSession, label)
+    path, temporary = new_run_dir(df.sparkSession, label), _temporary.get()
     df.write.option("compression", "zstd").parquet(path)
+    if temporary is not None and not keep:
+        temporary.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables staged inside once the block ends; only kept ones may be read afterwards."""
+    mine: list[str] = []
+    before = _temporary.set(mine)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for path in mine:
+            place, files = hadoop_path(spark, path)
+            files.delete(place, True)
+
+
 def joined_if_small(df: DataFrame, rows: int, bytes_per_row: int, limit: int = 32 << 20) -> DataFrame:
     """``df`` marked for broadcast when its counted size is below ``limit``, else as it is.
 
@@ -36,3 +60,11 @@ def joined_if_small(df: DataFrame, rows: int, bytes_per_row: int, limit: int = 3
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once, however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes for ``df`` to have no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
