@@ -32,7 +32,7 @@ from strata.operators import health as H
 from strata.operators import quarantine as QO
 from strata.operators import reconcile as RC
 from strata.operators.history import extend_history, snapshot_history
-from strata.operators.merge import candidates, merge_increment, silver
+from strata.operators.merge import candidates, merge_upsert, newer_than_target, silver, silver_increment
 from strata.operators.validate import validate
 from strata.plans import checks as CK
 from strata.plans.store import WarehouseStore, run_version
@@ -281,14 +281,20 @@ def review_quarantine(store: WarehouseStore, decisions: DataFrame, run: Run) ->
 
 def refresh_silver(store: WarehouseStore, name: str, run: Run, full: bool = False) -> DataFrame:
     """Merge a log's unabsorbed landings into its silver table (or build it whole)."""
-    entity = ENTITIES[name]
-    log, quarantine = store.log(name), store.quarantine()
-    table = f"silver_{name}"
+    log, table = store.log(name), f"silver_{name}"
+    if not full and store.has_table(table):
+        log = silver_increment(log, store.table(table))
+    return merge_silver(store, name, log, run.version, full)
+
+
+def merge_silver(store: WarehouseStore, name: str, landings: DataFrame, version: int, full: bool = False) -> DataFrame:
+    """Merge landings into a silver table; only the buckets of the keys they change are rewritten."""
+    entity, table = ENTITIES[name], f"silver_{name}"
+    incoming = silver(landings, store.quarantine(), entity)
     if full or not store.has_table(table):
-        state = silver(log, quarantine, entity)
-    else:
-        state = merge_increment(store.table(table), log, quarantine, entity)
-    return store.write_table(table, state, run.version)
+        return store.write_table(table, incoming, version)
+    return store.merge_table(table, incoming, version, lambda new, old: newer_than_target(new, old, entity.key),
+                             lambda old, new: merge_upsert(old, new, entity.key))
 
 
 def refresh_history(store: WarehouseStore, run: Run, full: bool = False) -> DataFrame:
@@ -296,18 +302,27 @@ def refresh_history(store: WarehouseStore, run: Run, full: bool = False) -> Data
     log, quarantine = store.log(CUSTOMERS.name), store.quarantine()
     cands = candidates(log, quarantine, CUSTOMERS)
     landed_through, _ = store.mark("snapshot", run.source_system, CUSTOMERS.name)
-    if full or landed_through is None or not store.has_table("customer_history"):
-        history = snapshot_history(cands, CUSTOMERS.key)
-    else:
-        fresh = cands.where(F.col("ingested_at") > F.lit(landed_through))
-        history = extend_history(store.table("customer_history"), fresh, CUSTOMERS.key)
-    written = store.write_table("customer_history", history, run.version)
+    full = full or landed_through is None
+    written = merge_history(store, cands if full else cands.where(F.col("ingested_at") > F.lit(landed_through)), run.version, full)
     recent = log if landed_through is None else log.where(F.col("ingested_at") > F.lit(landed_through))
     newest = recent.agg(F.max("ingested_at").alias("m")).first()["m"] or landed_through
     store.set_mark(run.batch("snapshot"), "snapshot", run.source_system, CUSTOMERS.name, mark_ts=newest)
     return written
 
 
+def merge_history(store: WarehouseStore, cands: DataFrame, version: int, full: bool = False) -> DataFrame:
+    """Extend the customer history by landings newer than it.
+
+    Closed versions are added to those stored, which aren't read or written again;
+    open ones are rewritten in the buckets of the customers that changed.
+    """
+    key, table = CUSTOMERS.key, "customer_history"
+    if full or not store.has_table(table):
+        return store.write_table(table, snapshot_history(cands, key), version)
+    return store.merge_table(table, cands, version, lambda new, old: newer_than_target(new, old, key, ("updated_at",)),
+                             lambda old, new: extend_history(old, new, key))
+
+
 def _checks(store: WarehouseStore, run: Run, tables: dict[str, DataFrame], label: str,
             with_sources: bool = False) -> DataFrame:
     """Run the declared checks of ``tables``, store the report and return it."""

@@ -13,7 +13,11 @@ Layout under ``root`` (all Parquet):
   per attempt on read;
 * ``<table>/v=<version>/``: silver, history and gold tables; each rewrite is
   a new version and readers take the newest committed one, so a table is
-  never overwritten while a plan reads it.
+  never overwritten while a plan reads it;
+* ``<table>/v=<version>/buckets=<n>/bucket=<b>/``: silver and history, divided by a
+  hash of their key. ``<table>/m=<version>/`` holds the buckets that a merge rewrote.
+  Each bucket is read from where it was last written. Rows that never change again
+  (closed versions of a customer) are in bucket -1, to which merges only add.
 
 An optional ``seed`` folder supplies the initial contents (operational
 tables, logs, quarantine and run log) without being written to.
@@ -32,7 +36,17 @@ from pyspark.sql import types as T
 from strata.operators.quarantine import next_id
 from strata.sources.tables import (hadoop_path, read_bronze, read_pipeline_runs, read_quarantine, read_source,
                                    table_path)
-from strata.spec import BRONZE_SCHEMA, ENTITIES, PIPELINE_RUNS_SCHEMA, QUARANTINE_SCHEMA
+from strata.spec import BRONZE_SCHEMA, CUSTOMERS, ENTITIES, PIPELINE_RUNS_SCHEMA, QUARANTINE_SCHEMA
+
+# Tables that merges keep up to date, with the key whose hash gives a row's bucket.
+MERGE_KEYS = {f"silver_{e.name}": e.key for e in ENTITIES.values()} | {"customer_history": CUSTOMERS.key}
+# Rows of such a table that no merge changes again.
+FINAL_ROWS = {"customer_history": "valid_to is not null"}
+FINAL = -1
+# A bucket holds about this many bytes of the logs, within the bounds on the number of buckets.
+BYTES_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 1 << 30, 16, 8192
+# A read lists the folders of every merge since the table was last written whole, so one merge in so many does that.
+MERGES_PER_REWRITE = 100
 
 MARKS_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()), T.StructField("source_system", T.StringType()),
@@ -258,34 +272,99 @@ class WarehouseStore:
                      row.get("resource"))
 
     # Versioned tables.
+    def _current(self, name: str) -> list[str]:
+        """Folders of the newest whole version and the merges after it, oldest first; none without a table."""
+        found: list[str] = []
+        dirs = [d for d in list_dirs(self.spark, self._dir(name)) if d.startswith(("v=", "m="))]
+        for d in sorted(dirs, key=lambda d: int(d[2:]), reverse=True):
+            if path_exists(self.spark, os.path.join(self._dir(name), d, "_SUCCESS")):
+                found.insert(0, d)
+                if d.startswith("v="):
+                    return found
+        return []
+
     def versions(self, name: str) -> list[int]:
-        found = []
-        for d in list_dirs(self.spark, self._dir(name)):
-            if d.startswith("v=") and path_exists(self.spark, os.path.join(self._dir(name), d, "_SUCCESS")):
-                found.append(int(d[2:]))
-        return sorted(found)
+        return sorted(int(d[2:]) for d in list_dirs(self.spark, self._dir(name)) if d.startswith(("v=", "m="))
+                      and path_exists(self.spark, os.path.join(self._dir(name), d, "_SUCCESS")))
 
     def has_table(self, name: str) -> bool:
-        return bool(self.versions(name))
-
-    def table(self, name: str) -> DataFrame:
-        versions = self.versions(name)
-        if not versions:
+        return bool(self._current(name))
+
+    def _bucket_folders(self, name: str) -> tuple[int, dict[int, list[str]]]:
+        """The number of buckets (0: the table isn't divided) and the folders that hold each."""
+        count, folders = 0, {}
+        for version in self._current(name):
+            path = os.path.join(self._dir(name), version)
+            for parent in [d for d in list_dirs(self.spark, path) if d.startswith("buckets=")]:
+                count = int(parent.split("=")[1])
+                for d in list_dirs(self.spark, os.path.join(path, parent)):
+                    bucket, earlier = int(d.split("=")[1]), folders.get(int(d.split("=")[1]), [])
+                    folders[bucket] = (earlier if bucket == FINAL else []) + [os.path.join(path, parent, d)]
+        return count, folders
+
+    def table(self, name: str, like: DataFrame | None = None) -> DataFrame:
+        """The table's rows; with ``like``, only the changeable ones in the buckets that the keys of ``like`` fall in."""
+        current = self._current(name)
+        if not current:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(os.path.join(self._dir(name), f"v={versions[-1]}"))
-
-    def write_table(self, name: str, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as a new version (at least ``version``, above every existing one); read it back.
+        count, folders = self._bucket_folders(name)
+        if not count:
+            return self.spark.read.parquet(os.path.join(self._dir(name), current[0]))
+        schema = self.spark.read.parquet(next(iter(folders.values()))[0]).schema
+        if like is not None:
+            touched = {r[0] for r in like.select(self._bucket(name, count)).distinct().collect()}  # at most MOST_BUCKETS numbers
+            folders = {b: paths for b, paths in folders.items() if b in touched}
+        paths = [path for found in folders.values() for path in found]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
+
+    def _bucket(self, name: str, count: int):
+        return F.pmod(F.xxhash64(F.col(MERGE_KEYS[name]).cast("string")), F.lit(count)).cast("int")
+
+    def write_table(self, name: str, df: DataFrame, version: int, merged: bool = False) -> DataFrame:
+        """Write ``df`` as a new version (at least ``version``, above every existing one); read the table back.
 
         A plan may read the table's current version while this writes the
-        next one, so a merge never overwrites its own input.
+        next one, so a merge never overwrites its own input. With ``merged``, ``df``
+        replaces only the buckets it has rows in: it must hold all their changeable rows.
+        """
+        current = self._current(name)
+        if current:
+            version = max(version, int(current[-1][2:]) + 1)
+        path = os.path.join(self._dir(name), f"{'m' if merged else 'v'}={version}")
+        if name not in MERGE_KEYS:
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+        count = self._bucket_folders(name)[0] if merged else min(max(self.log_bytes() // BYTES_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
+        bucket = self._bucket(name, count)
+        final = F.expr(FINAL_ROWS.get(name, "false"))
+        (df.repartition(bucket).withColumns({"buckets": F.lit(count), "bucket": F.when(final, FINAL).otherwise(bucket)})
+         .write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path))
+        if not merged and not list_dirs(self.spark, path):  # no rows: a file is needed that tells the columns
+            self._empty(df.schema).write.mode("overwrite").parquet(path)
+        if len(current) >= MERGES_PER_REWRITE and merged:
+            return self.write_table(name, self.table(name), version + 1)
+        return self.table(name)
+
+    def merge_table(self, name: str, incoming: DataFrame, version: int, newer, merge) -> DataFrame:
+        """Bring ``incoming`` rows into a table, reading and writing only the buckets of their keys.
+
+        ``newer(incoming, stored)`` gives the rows that change the stored ones and
+        ``merge(stored, changes)`` the new rows for their buckets. Rows that were merged
+        before change nothing, and then nothing is written.
         """
-        existing = self.versions(name)
-        if existing and existing[-1] >= version:
-            version = existing[-1] + 1
-        path = os.path.join(self._dir(name), f"v={version}")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        if not self._bucket_folders(name)[0]:  # no rows so far, or written before the table was divided
+            stored = self.write_table(name, self.table(name), version)
+            if not self._bucket_folders(name)[0]:
+                return self.write_table(name, merge(stored, newer(incoming, stored)), version)
+        incoming = incoming.persist()
+        changes = newer(incoming, self.table(name, incoming)).persist()
+        try:
+            if not changes.isEmpty():
+                self.write_table(name, merge(self.table(name, changes), changes), version, True)
+        finally:
+            changes.unpersist()
+            incoming.unpersist()
+        return self.table(name)
 
 
 def run_version(now: dt.datetime) -> int:

@@ -10,8 +10,9 @@ scheduled jobs and writes the batch's output under its epoch id:
 
 Stream progress lives in the query's checkpoint. Replaying an epoch after a
 failure rewrites that epoch's own quarantine entries. Tables are extended from
-their newest version, whoever wrote it, and the merge and snapshot rules ignore
-what they have already absorbed, so a replay changes nothing. No
+their newest version, whoever wrote it, by rewriting only the buckets of the keys
+that changed. The merge and snapshot rules ignore what they have already absorbed,
+so a replay writes nothing. No
 event-time watermark is used: the merge must see late rows, not drop them.
 """
 
@@ -23,9 +24,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.history import extend_history, snapshot_history
-from strata.operators.merge import candidates, merge_upsert, newer_than_target, silver
-from strata.plans.jobs import new_rejects, quarantine_rows
+from strata.operators.merge import candidates
+from strata.plans.jobs import merge_history, merge_silver, new_rejects, quarantine_rows
 from strata.plans.store import WarehouseStore, path_exists
 from strata.spec import BRONZE_SCHEMA, CUSTOMERS, DEFAULT_SOURCE_SYSTEM, ENTITIES
 
@@ -79,36 +79,24 @@ def upsert_stream(store: WarehouseStore, logs_folder: str, checkpoint: str, name
                   files_per_batch: int | None = None) -> DataFrame:
     """Keep ``silver_<name>`` current from its log read as a stream; returns the final table."""
     spark = store.spark
-    entity = ENTITIES[name]
-    table = f"silver_{name}"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        state = silver(batch, store.quarantine(), entity)
-        if store.has_table(table):
-            target = store.table(table)
-            state = merge_upsert(target, newer_than_target(state, target, entity.key), entity.key)
-        store.write_table(table, state, epoch + 1)
+        merge_silver(store, name, batch, epoch + 1)
 
     _run(log_stream(spark, logs_folder, name, files_per_batch), handle, checkpoint)
-    return store.table(table)
+    return store.table(f"silver_{name}")
 
 
 def history_stream(store: WarehouseStore, logs_folder: str, checkpoint: str,
                    files_per_batch: int | None = None) -> DataFrame:
     """Extend customer history from the customers log read as a stream, one snapshot per landing."""
     spark = store.spark
-    table = "customer_history"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        cands = candidates(batch, store.quarantine(), CUSTOMERS)
-        if store.has_table(table):
-            history = extend_history(store.table(table), cands, CUSTOMERS.key)
-        else:
-            history = snapshot_history(cands, CUSTOMERS.key)
-        store.write_table(table, history, epoch + 1)
+        merge_history(store, candidates(batch, store.quarantine(), CUSTOMERS), epoch + 1)
 
     _run(log_stream(spark, logs_folder, CUSTOMERS.name, files_per_batch), handle, checkpoint)
-    return store.table(table)
+    return store.table("customer_history")
 
 
 def stream_added(store: WarehouseStore) -> DataFrame:
