@@ -19,7 +19,9 @@ Rules (shared by all entities):
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from strata.spec import Field
@@ -43,16 +45,29 @@ OBJECT_TEXT = r"^\s*\{"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 DECIMAL_LIMIT = 10 ** 8
+LARGEST_AMOUNT = Decimal("99999999.99")
+ID_NUMBER = r'"id"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+BELOW_ZERO = r"\A-[0.]*[1-9]"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let payloads repeat a key, of which the last value counts; Spark by default refuses them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_payload(payload: Column) -> Column:
-    """The payload as a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """The payload as the first element of a VARIANT array, its own hash being the second.
+
+    The parser stops after one value. Whatever follows a payload's value keeps the
+    hash from being second, so such a payload can be told. Null when it isn't JSON.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), F.xxhash64(payload).cast("string"), F.lit("]")))
 
 
 def is_object(payload: Column, variant: Column) -> Column:
-    """True when the payload text is a JSON object (it parsed and starts with ``{``)."""
-    return variant.isNotNull() & payload.rlike(OBJECT_TEXT)
+    """True when the payload text is one JSON object and nothing else."""
+    whole = F.try_variant_get(variant, "$[1]", "long") == F.xxhash64(payload)
+    return F.coalesce(whole & payload.rlike(OBJECT_TEXT), F.lit(False))
 
 
 def instant_from_text(text: Column) -> Column:
@@ -88,7 +103,7 @@ def _valid(f: Field) -> str:
 
 def stage_raw(variant: Column, fields) -> list[Column]:
     """Stage 1: each field's raw JSON value (SQL null when the key is absent)."""
-    return [F.try_variant_get(variant, f"$.{f.name}", "variant").alias(_raw(f)) for f in fields]
+    return [F.try_variant_get(variant, f"$[0].{f.name}", "variant").alias(_raw(f)) for f in fields]
 
 
 def stage_shape(fields) -> list[Column]:
@@ -115,9 +130,10 @@ def _typed_value(f: Field) -> Column:
         wide = (F.when((jtype == "STRING") & text.rlike(NUMERIC_STRING), text.try_cast("decimal(38,12)"))
                 .when(number, F.try_variant_get(raw, "$", "decimal(38,12)")))
         fits = F.abs(wide) < F.lit(DECIMAL_LIMIT)
-        if f.minimum is not None:  # before rounding
-            fits = fits & (wide >= F.lit(f.minimum))
-        return F.when(fits, wide.try_cast("decimal(10,2)"))
+        if f.minimum is not None:  # before rounding, which may take a small number's sign away
+            fits = fits & (wide >= F.lit(f.minimum)) & ~((wide == 0) & text.rlike(BELOW_ZERO))
+        # eight integer digits stay eight: 99999999.999 becomes the largest amount there is
+        return F.when(fits, F.least(F.greatest(wide, -F.lit(LARGEST_AMOUNT)), F.lit(LARGEST_AMOUNT)).try_cast("decimal(10,2)"))
     if f.kind == "timestamp":
         return F.when(jtype == "STRING", instant_from_text(text))
     if f.kind == "date":
@@ -172,7 +188,13 @@ def payload_error(loc: str = "payload") -> Column:
     return _error(NOT_AN_OBJECT, loc)
 
 
-def id_text(variant: Column) -> Column:
+def id_text(payload: Column, variant: Column) -> Column:
     """The payload ``id`` as written, unquoted; null when absent or JSON null."""
-    raw = F.try_variant_get(variant, "$.id", "variant")
-    return F.when(raw.isNotNull() & ~F.is_variant_null(raw), F.try_variant_get(raw, "$", "string"))
+    raw = F.try_variant_get(variant, "$[0].id", "variant")
+    kind = F.schema_of_variant(raw)
+    text, kind = F.try_variant_get(raw, "$", "string"), F.schema_of_variant(raw)
+    # a VARIANT doesn't keep how a fraction was written, so 1.50 is looked up in the payload by its value
+    written = F.filter(F.regexp_extract_all(payload, F.lit(ID_NUMBER), 1), lambda n: n.cast("double") == F.try_variant_get(raw, "$", "double"))
+    fraction = kind.startswith("DECIMAL") | (kind == "DOUBLE")
+    return F.when(raw.isNotNull() & ~F.is_variant_null(raw),
+                  F.when(fraction, F.coalesce(F.try_element_at(written, F.lit(-1)), text)).otherwise(text))

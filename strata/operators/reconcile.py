@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.json_rules import accept_repeated_keys, is_object, parse_payload
 from strata.operators.merge import latest_per_key
 from strata.spec import ENTITIES, SOURCE_KIND_TYPES, Entity
 
@@ -67,7 +68,9 @@ def schema_drift(logs: dict[str, DataFrame]) -> DataFrame:
     """
     def keys(name: str, log: DataFrame) -> DataFrame:
         entries = F.map_entries(F.from_json("payload", "map<string,variant>"))
-        parsed = log.select("ingested_at", F.transform(entries, lambda e: F.struct(
+        accept_repeated_keys(log.sparkSession)
+        objects = log.where(is_object(F.col("payload"), parse_payload(F.col("payload"))))
+        parsed = objects.select("ingested_at", F.transform(entries, lambda e: F.struct(
             e["key"].alias("field"), _json_type(e["value"]).alias("json_type"))).alias("found")).where("found is not null")
         names = F.transform("found", lambda e: e["field"])
         last = F.filter("found", lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["field"]))

@@ -25,12 +25,13 @@ def parse_landings(bronze: DataFrame, entity: Entity) -> DataFrame:
     out in stages (raw value, JSON shape, typed value, outcome) so that each
     intermediate is computed once per row.
     """
+    R.accept_repeated_keys(bronze.sparkSession)
     base = ["ingestion_id", "ingested_at", "payload"]
     fields = entity.fields
     parsed = bronze.select(*base, R.parse_payload(F.col("payload")).alias("_v"))
     raw = parsed.select(*base,
                         R.is_object(F.col("payload"), F.col("_v")).alias("_obj"),
-                        R.id_text(F.col("_v")).alias("_id_text"),
+                        R.id_text(F.col("payload"), F.col("_v")).alias("_id_text"),
                         *R.stage_raw(F.col("_v"), fields))
     shaped = raw.select("*", *R.stage_shape(fields))
     typed = shaped.select("*", *R.stage_typed(fields))
