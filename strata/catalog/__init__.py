@@ -14,6 +14,7 @@ query returns; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -353,10 +354,11 @@ def source_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _global_check(check: str):
     def query(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-        alerts = H.global_alert_rows(read_quarantine(spark, folder), read_pipeline_runs(spark, folder), as_of,
-                                     checks=(check,))
-        return H.single_check_report(alerts)
-    query.__doc__ = f"The scheduled {check} check: its alert with a message when it fires, else no row."
+        store = _store(spark, folder, f"check_{check}")
+        with suppress(J.CheckFailed):  # the rows returned say the same
+            J.global_checks(store, _run(f"check_{check}", as_of), (check,))
+        return H.single_check_report(store.table(J.alerts_table((check,))))
+    query.__doc__ = f"The scheduled {check} check: its alert with a message when it fires, else no row; then its run has failed."
     return query
 
 

@@ -8,6 +8,8 @@ freshly built tables is the gate before anything downstream reads them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,18 @@ NULLABLE = {
 }
 
 
+# Models in the order they are built, and what each is built from.
+LEVELS = (tuple(f"silver_{n}" for n in SILVER), ("dim_customer", "dim_product", "dim_date"), ("fct_orders", "fct_order_items"))
+BUILT_FROM = {
+    "dim_customer": {"silver_customers"},
+    "dim_product": {"silver_products"},
+    "fct_orders": {"silver_orders", "silver_shipments", "dim_customer"},
+    "fct_order_items": {"silver_order_items", "silver_orders", "dim_customer", "dim_product"},
+}
+
+
 def gold_and_silver(layers: Layers, tables: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """The named tables (all by default), built side by side."""
     if tables is None:
         layers.prepare_all()
     built = {f"silver_{n}": (lambda n=n: layers.silver(n)) for n in SILVER}
@@ -37,8 +50,9 @@ def gold_and_silver(layers: Layers, tables: tuple[str, ...] | None = None) -> di
         "fct_orders": layers.fct_orders,
         "fct_order_items": layers.fct_order_items,
     })
-    names = tables or tuple(built)
-    return {name: built[name]() for name in names}
+    names = tuple(built) if tables is None else tables
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        return dict(zip(names, pool.map(lambda name: built[name](), names)))
 
 
 def not_null_checks(tables: dict[str, DataFrame]) -> DataFrame:
@@ -113,12 +127,15 @@ def constraint_checks(tables: dict[str, DataFrame], layers: Layers, with_bookkee
     return Q.union_all(parts)
 
 
-def quality_report_of(built: dict[str, DataFrame], layers, with_sources: bool = True) -> DataFrame:
+def quality_report_of(built: dict[str, DataFrame], layers, with_sources: bool = True,
+                      parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every declared check over the given tables with its failures and ``passed``.
 
     ``with_sources`` adds the checks on the quarantine, the run log and the
     operational tables. Checks whose tables are not among ``built`` are skipped.
+    ``parents`` are tables that ``built`` may refer to, without checks of their own.
     """
+    known = {**(parents or {}), **built}
     parts = []
     if built:
         parts.append(not_null_checks(built).select("table_name", "column_name",
@@ -126,8 +143,8 @@ def quality_report_of(built: dict[str, DataFrame], layers, with_sources: bool =
         parts.append(unique_checks(built, layers, with_sources).select(
             "table_name", F.col("column_names").alias("column_name"), F.lit("unique").alias("check"),
             "failures"))
-    if with_sources or any(c in built and p in built for c, p in RELATION_TABLES):
-        parts.append(relationship_checks(built, layers, with_sources).select(
+    if with_sources or any(c in built and p in known for c, p in RELATION_TABLES):
+        parts.append(relationship_checks(known, layers, with_sources).select(
             F.substring_index("child", ".", 1).alias("table_name"),
             F.substring_index("child", ".", -1).alias("column_name"),
             F.lit("relationships").alias("check"), "failures"))
@@ -138,6 +155,36 @@ def quality_report_of(built: dict[str, DataFrame], layers, with_sources: bool =
     return Q.union_all(parts).withColumn("passed", F.col("failures") == 0)
 
 
-def quality_report(layers: Layers, tables: tuple[str, ...] | None = None, with_sources: bool = True) -> DataFrame:
-    """Every declared check of the built models with pass or fail."""
-    return quality_report_of(gold_and_silver(layers, tables), layers, with_sources)
+def failed_tables(report: DataFrame) -> set[str]:
+    """Tables unfit to build on: with nulls, repeated keys or dangling references.
+
+    Row rules only report. They are stricter than the contract, and a row that the
+    contract accepts must not hold up everything after it.
+    """
+    structural = F.col("check").isin("not_null", "unique", "relationships")
+    return {r["table_name"] for r in report.where(~F.col("passed") & structural).select("table_name").distinct().collect()}
+
+
+def quality_report(layers: Layers) -> DataFrame:
+    """Build the models in order and check each before those that depend on it; every check with pass or fail.
+
+    A model that depends on an unfit one isn't built. It has one row instead of its
+    checks: ``built``, not passed, with the number of unfit models it depends on.
+    """
+    unfit: set[str] = set()
+    checked: dict[str, DataFrame] = {}
+    reports = []
+    for i, level in enumerate(LEVELS):
+        held = {name: len(unfit & BUILT_FROM.get(name, set())) for name in level}
+        built = gold_and_silver(layers, tuple(name for name in level if not held[name]))
+        last = i + 1 == len(LEVELS)
+        if built or last:
+            report = layers.stored(f"quality_{i}", quality_report_of(built, layers, last, checked))
+            unfit |= set() if last else failed_tables(report)
+            reports.append(report)
+        missing = [(name, None, "built", n, False) for name, n in held.items() if n]
+        if missing:
+            reports.append(layers.spark.createDataFrame(missing, reports[0].schema))
+            unfit |= {name for name, *_ in missing}
+        checked |= built
+    return Q.union_all(reports)

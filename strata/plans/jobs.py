@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import traceback
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -59,14 +60,22 @@ class CheckFailed(RuntimeError):
     """Raised by a check job when its check fires; the message names every alert."""
 
 
+@dataclass(frozen=True)
+class SourceThresholds:
+    """From which values on a source's own checks fire."""
+    zero_row_runs: int = H.THRESHOLDS[H.ZERO_ROW_RUNS]
+    rejection_rate: float = H.THRESHOLDS[H.REJECTION_RATE]
+
+
 @dataclass
 class Run:
-    """One scheduled run: its id, start instant and the attempt number."""
+    """One scheduled run: its id, start instant, attempt number and the thresholds of sources that have their own."""
     run_id: str
     now: dt.datetime
     dag_id: str | None = None
     try_number: int = 1
     source_system: str = DEFAULT_SOURCE_SYSTEM
+    thresholds: dict[str, SourceThresholds] = field(default_factory=dict)
     version: int = field(init=False)
 
     def __post_init__(self):
@@ -228,19 +237,33 @@ def screen(store: WarehouseStore, name: str, run: Run) -> DataFrame:
     return added
 
 
-def check_source(store: WarehouseStore, name: str, run: Run, zero_row_runs: int = H.THRESHOLDS[H.ZERO_ROW_RUNS],
-                 rejection_rate: float = H.THRESHOLDS[H.REJECTION_RATE]) -> bool:
+def source_alerts(runs: DataFrame, run: Run) -> DataFrame:
+    """The source checks that fire in a run log, each source judged by its own thresholds."""
+    alike: dict[SourceThresholds, list[str]] = {}
+    for name in ENTITIES:
+        alike.setdefault(run.thresholds.get(name, SourceThresholds()), []).append(name)
+    return reduce(DataFrame.unionByName, [
+        H.source_alerts(runs.where(F.col("resource").isin(names)), own.zero_row_runs, own.rejection_rate)
+        for own, names in alike.items()])
+
+
+def _checked(store: WarehouseStore, run: Run, task: str, resource: str, alerts: DataFrame) -> None:
+    """Record a check task in the run log; if an alert fired, the task fails with the message and ``CheckFailed`` is raised."""
+    fired = H.alert_summary(alerts).collect()
+    with Attempt(store, run, task, "checks", resource):
+        if fired:
+            raise CheckFailed(fired[0]["message"])
+
+
+def check_source(store: WarehouseStore, name: str, run: Run) -> bool:
     """Whether a source passes its checks, with the source's own thresholds.
 
     If one fires, the check's task fails with the message in the run log and the
     source isn't marked ready.
     """
     own = store.pipeline_runs().where((F.col("source_system") == run.source_system) & (F.col("resource") == name))
-    fired = H.alert_summary(H.source_alerts(own, zero_row_runs, rejection_rate)).collect()
     try:
-        with Attempt(store, run, f"check_{name}.{run.source_system}", "checks", name):
-            if fired and fired[0]["message"]:
-                raise CheckFailed(fired[0]["message"])
+        _checked(store, run, f"check_{name}.{run.source_system}", name, source_alerts(own, run))
     except CheckFailed:
         return False
     store.set_mark(run.batch(f"ready_{name}"), "ready", run.source_system, name, mark_ts=run.now)
@@ -250,7 +273,7 @@ def check_source(store: WarehouseStore, name: str, run: Run, zero_row_runs: int
 def source_gate(store: WarehouseStore, run: Run) -> DataFrame:
     """Ready flag and message per source, from the run log including this run."""
     runs = store.pipeline_runs()
-    return H.source_gate(runs, H.source_alerts(runs))
+    return H.source_gate(runs, source_alerts(runs, run))
 
 
 def resolve_quarantine(store: WarehouseStore, run: Run) -> DataFrame:
@@ -346,23 +369,13 @@ class _StoreLayers:
         return self.store.source(name)
 
 
-def failed_tables(report: DataFrame) -> set[str]:
-    """Tables unfit to build on: with nulls, repeated keys or dangling references.
-
-    Row rules only report. They are stricter than the contract, and a row that the
-    contract accepts must not hold up everything after it.
-    """
-    structural = F.col("check").isin("not_null", "unique", "relationships")
-    return {r["table_name"] for r in report.where(~F.col("passed") & structural).select("table_name").distinct().collect()}
-
-
 def transform_dimensions(store: WarehouseStore, run: Run, full: bool = False) -> DataFrame:
     """Refresh silver customers and products, extend history, rewrite both dimensions, check them."""
     silver_customers, silver_products, history = concurrently(
         lambda: refresh_silver(store, "customers", run, full=True),
         lambda: refresh_silver(store, "products", run, full),
         lambda: refresh_history(store, run, full))
-    blocked = failed_tables(_checks(store, run, {"silver_customers": silver_customers,
+    blocked = CK.failed_tables(_checks(store, run, {"silver_customers": silver_customers,
                                                  "silver_products": silver_products}, "silver_dimensions"))
     steps = {}
     if "silver_customers" not in blocked:
@@ -385,7 +398,7 @@ def transform_orders(store: WarehouseStore, run: Run, full: bool = False) -> Dat
     if not store.has_table("silver_shipments"):
         steps.append(lambda: refresh_silver(store, "shipments", run, full))
     orders, lines = concurrently(*steps)[:2]
-    blocked = failed_tables(_checks(store, run, {"silver_orders": orders, "silver_order_items": lines},
+    blocked = CK.failed_tables(_checks(store, run, {"silver_orders": orders, "silver_order_items": lines},
                                     "silver_orders"))
     built = {}
     if not blocked:
@@ -401,7 +414,7 @@ def transform_orders(store: WarehouseStore, run: Run, full: bool = False) -> Dat
 def transform_shipments(store: WarehouseStore, run: Run, full: bool = False) -> DataFrame:
     """Merge silver shipments and bring new shipments into the order fact in the same run."""
     shipments = refresh_silver(store, "shipments", run, full)
-    blocked = failed_tables(_checks(store, run, {"silver_shipments": shipments}, "silver_shipments"))
+    blocked = CK.failed_tables(_checks(store, run, {"silver_shipments": shipments}, "silver_shipments"))
     if not blocked and store.has_table("silver_orders") and store.has_table("customer_history"):
         _rebuild_fct_orders(store, run)
     return shipments
@@ -442,14 +455,23 @@ def full_refresh(store: WarehouseStore, run: Run) -> DataFrame:
     return row_counts(store, WRITTEN_TABLES)
 
 
-def global_checks(store: WarehouseStore, run: Run, checks: tuple[str, ...]) -> DataFrame:
-    """The scheduled cross-source checks at the run's instant; raises ``CheckFailed`` when any fires."""
-    alerts = H.global_alert_rows(store.quarantine(), store.pipeline_runs(), run.now, checks=checks)
-    report = H.single_check_report(alerts)
-    fired = report.collect()
-    if fired:
-        raise CheckFailed("; ".join(r["message"] for r in fired))
-    return report
+GLOBAL_CHECKS = (H.OPEN_QUARANTINE, H.OLDEST_QUARANTINE, H.STUCK_RUNS)
+
+
+def alerts_table(checks: tuple[str, ...]) -> str:
+    """Where ``global_checks`` stores its alerts: schedules that run other checks have tables of their own."""
+    return "alerts" if checks == GLOBAL_CHECKS else "_".join(("alerts", *checks))
+
+
+def global_checks(store: WarehouseStore, run: Run, checks: tuple[str, ...] = GLOBAL_CHECKS) -> None:
+    """The scheduled cross-source checks at the run's instant.
+
+    The alerts are stored, none if nothing fires. If one fires, the task fails with the
+    message in the run log, and ``CheckFailed`` tells the scheduler.
+    """
+    alerts = store.write_table(alerts_table(checks), H.global_alert_rows(store.quarantine(), store.pipeline_runs(), run.now, checks),
+                               run.version)
+    _checked(store, run, "_".join(("check", *checks)), "warehouse", alerts)
 
 
 def build_missing(store: WarehouseStore, run: Run) -> None:
@@ -489,7 +511,7 @@ def warehouse_cycle(store: WarehouseStore, run: Run) -> DataFrame:
     store.write_table("dim_date", G.dim_date(store.spark), run.version)
     _checks(store, run, {n: store.table(n) for n in WRITTEN_TABLES if n != "customer_history"}, "cycle",
             with_sources=True)
-    alerts = H.global_alert_rows(store.quarantine(), store.pipeline_runs(), run.now)
-    store.write_table("alerts", alerts, run.version)
+    with suppress(CheckFailed):  # the tables are right all the same; the run log and the alerts tell what fired
+        global_checks(store, run)
     logs = {f"bronze_{n}": store.log(n) for n in ENTITIES}
     return row_counts(store, WRITTEN_TABLES).unionByName(counts_of(logs | {"quarantine": store.quarantine()}))

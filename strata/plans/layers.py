@@ -47,6 +47,10 @@ class Layers:
                 self._built[name] = df
             return self._built[name]
 
+    def stored(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written under ``stage_dir``, if there is one, and read back."""
+        return self._once(name, lambda: df, stage=True)
+
     def prepare(self, *silver_names: str, history: bool = False) -> "Layers":
         """Build the named silver tables (and the history) concurrently.
 
