@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,29 +18,33 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-#: The tables that ``staged`` has written since ``temporary_tables`` began.
-_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+#: For each ``temporary_tables`` that has begun, outermost first, the tables that ``staged`` has written for it.
+_temporary: ContextVar[tuple[list[str], ...]] = ContextVar("temporary", default=())
 
 
 def staged(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later steps then start from a stored table: they neither repeat the work
-    before it nor lose it with an executor. With ``keep`` the table outlasts
-    ``temporary_tables``.
+    before it nor lose it with an executor. With ``keep`` the table outlasts the
+    innermost ``temporary_tables``.
     """
-    path, temporary = new_run_dir(df.sparkSession, label), _temporary.get()
+    path, blocks = new_run_dir(df.sparkSession, label), _temporary.get()
     df.write.option("compression", "zstd").parquet(path)
-    if temporary is not None and not keep:
-        temporary.append(path)
+    if len(blocks) > keep:
+        blocks[-1 - keep].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables staged inside once the block ends; only kept ones may be read afterwards."""
+    """Delete the tables staged inside once the block ends; only kept ones may be read afterwards.
+
+    Shuffle files go as well: Spark removes them when the driver's JVM collects the plans that
+    wrote them, which it may otherwise put off until the executors' disks are full.
+    """
     mine: list[str] = []
-    before = _temporary.set(mine)
+    before = _temporary.set((*_temporary.get(), mine))
     try:
         yield
     finally:
@@ -47,6 +52,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         for path in mine:
             place, files = hadoop_path(spark, path)
             files.delete(place, True)
+        gc.collect()  # Python's handles keep the JVM's plans alive
+        spark.sparkContext._jvm.System.gc()
 
 
 def joined_if_small(df: DataFrame, rows: int, bytes_per_row: int, limit: int = 32 << 20) -> DataFrame:
