@@ -26,19 +26,21 @@ from pyspark.sql import functions as F
 
 from strata.operators.merge import candidates
 from strata.plans.jobs import merge_history, merge_silver, new_rejects, quarantine_rows
-from strata.plans.store import WarehouseStore, path_exists
+from strata.plans.store import WarehouseStore
+from strata.sources.tables import hadoop_path, table_path
 from strata.spec import BRONZE_SCHEMA, CUSTOMERS, DEFAULT_SOURCE_SYSTEM, ENTITIES
 
 
 def log_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A landing log as a file stream: ``<folder>/bronze_<name>`` (directory) or its single-file form."""
+    """A landing log as a file stream: ``bronze_<name>.parquet`` in ``folder``, a file or a directory of files, or else ``bronze_<name>``."""
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    directory = os.path.join(folder, f"bronze_{name}")
-    if path_exists(spark, directory):
-        return reader.option("recursiveFileLookup", "true").parquet(directory)
-    return reader.option("pathGlobFilter", f"bronze_{name}.parquet").parquet(folder)
+    location = table_path(spark, folder, f"bronze_{name}")
+    path, files = hadoop_path(spark, location)
+    if files.getFileStatus(path).isDirectory():
+        return reader.option("recursiveFileLookup", "true").parquet(location)
+    return reader.option("pathGlobFilter", os.path.basename(location)).parquet(folder)  # a stream watches a directory
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -71,6 +71,16 @@ def test_history_stream_equals_snapshot(spark, data_dir):
     assert sorted(got.collect(), key=key) == sorted(expected.collect(), key=key)
 
 
+def test_streams_read_logs_stored_as_directories_of_files(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in ENTITIES:
+        read_bronze(spark, folder, name).repartition(3).write.parquet(str(tmp_path / f"bronze_{name}.parquet"))
+    read_quarantine(spark, folder).write.parquet(str(tmp_path / "quarantine.parquet"))
+    for query in (catalog.stream_customer_history,):
+        expected = sorted(map(str, query(spark, folder).collect()))
+        assert expected and sorted(map(str, query(spark, str(tmp_path)).collect())) == expected
+
+
 def test_validate_stream_adds_each_reject_once(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     store = WarehouseStore(spark, tempfile.mkdtemp(prefix="strata-store-", dir="/tmp"), seed=folder)
