@@ -76,7 +76,7 @@ def test_streams_read_logs_stored_as_directories_of_files(spark, data_dir, tmp_p
     for name in ENTITIES:
         read_bronze(spark, folder, name).repartition(3).write.parquet(str(tmp_path / f"bronze_{name}.parquet"))
     read_quarantine(spark, folder).write.parquet(str(tmp_path / "quarantine.parquet"))
-    for query in (catalog.stream_customer_history,):
+    for query in (catalog.stream_customer_history, catalog.stream_upsert_orders):
         expected = sorted(map(str, query(spark, folder).collect()))
         assert expected and sorted(map(str, query(spark, str(tmp_path)).collect())) == expected
 
