@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import joined_if_small, staged
+from strata.llm.tables import joined_if_small, shuffled, staged
 
 LETTERS = re.compile(r"[A-Za-zÀ-ÿ]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -105,7 +105,7 @@ def near_words(words: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     def pairs(rows: DataFrame) -> DataFrame:
         cut = rows.where("own").select("key", F.col("word").alias("a"))
-        return (cut.join(rows.where("not own").select("key", F.col("word").alias("b")), "key")
+        return (cut.join(shuffled(rows.where("not own").select("key", F.col("word").alias("b"))), "key")
                 .where("a != b").where(F.levenshtein("a", "b", 1) == 1).select("a", "b"))
 
     keys = keyed(words, chunk_keys(F.col("word")))
@@ -124,17 +124,17 @@ def variants(words: DataFrame, times: int = 2, crowd: int = CROWD) -> DataFrame:
     root is where the forms of forms end: the word itself if it has none.
     """
     words = staged(words.select("word", "n"), "words")
-    near = near_words(words.select("word"), crowd).join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")), "b")
+    near = near_words(words.select("word"), crowd).join(shuffled(words.select(F.col("word").alias("b"), F.col("n").alias("near_n"))), "b")
     best = near.groupBy(F.col("a").alias("word")).agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "b")).alias("best"))
     common = -F.col("best.less") >= times * F.col("n")
-    found = staged(words.join(best, "word", "left").select(
+    found = staged(words.join(shuffled(best), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(common, F.col("best.b")).alias("form"),
         F.when(common, -F.col("best.less")).alias("form_n")), "forms")
     roots = staged(found.where("form is not null").select("word", F.col("form").alias("root")), "roots")
     while True:  # every pass doubles how far a word sees; forms get more common at each step, so chains are short
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = staged(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        moved = staged(roots.join(shuffled(further), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         roots = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             break
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(shuffled(roots), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -56,12 +56,21 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         spark.sparkContext._jvm.System.gc()
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` marked so that joins shuffle it and never send it to every task.
+
+    Spark judges a stored table by its compressed size, and one row made into many
+    by the size before. Either can be a hundredth of the memory it takes.
+    """
+    return df.hint("merge")
+
+
 def joined_if_small(df: DataFrame, rows: int, bytes_per_row: int, limit: int = 32 << 20) -> DataFrame:
-    """``df`` marked for broadcast when its counted size is below ``limit``, else as it is.
+    """``df`` marked for broadcast when its counted size is below ``limit``, else to be shuffled.
 
-    The join is right either way; a side that has outgrown the limit is shuffled.
+    The join is right either way.
     """
-    return F.broadcast(df) if rows * bytes_per_row <= limit else df
+    return F.broadcast(df) if rows * bytes_per_row <= limit else shuffled(df)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -65,3 +65,12 @@ def test_texts_without_words(spark, empty):
     none = spark.createDataFrame([row(1, None), row(None, ""), row(3, "12 34 東京")], SCHEMA)
     for rows in (none, empty):
         assert spelling.variants(spelling.word_counts(rows)).count() == 0
+
+
+def test_words_are_never_sent_to_every_task(spark, tmp_path):
+    spark.createDataFrame([(f"word{i}", 3) for i in range(300)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    words = spark.read.parquet(str(tmp_path / "words"))
+    for found in (spelling.near_words(words.select("word")), spelling.variants(words)):
+        joins = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x]
+        assert any("SortMergeJoin" in x for x in joins)
+        assert not [x for x in joins if "BroadcastHashJoin" in x and "LeftSemi" not in x and "LeftAnti" not in x]
