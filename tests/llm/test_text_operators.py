@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import contamination, language, lines, packing, quality, repeated_text, shards, syncmers, url_rules
+from strata.llm import contamination, language, lines, packing, quality, repeated_text, shards, syncmers, url_rules, winnowing
 from strata.llm.suffix_array import suffix_array
 from tests.llm.conftest import SCHEMA, prose, row
 
@@ -269,6 +269,15 @@ def test_longer_lines_may_have_more_edits(spark):
     assert {r.doc_id for r in found} == expected and 10 < len(expected) < len(lines_)
 
 
+def test_only_keys_that_lines_share_are_kept(spark):
+    """Line numbers of several tasks, in one batch, as after reading small files together."""
+    texts = {5: prose(1, 60), 9: prose(2, 60), (3 << 33) + 1: prose(1, 60) + "#", (3 << 33) + 2: prose(3, 60), (7 << 33): "short"}
+    found = winnowing.shared_keys(spark.createDataFrame(list(texts.items()), "id long, line string").coalesce(1), 1, 3).collect()
+    under = {key: {r.id for r in found if r.key == key} for key in {r.key for r in found}}
+    assert under and all(ids == {5, (3 << 33) + 1} for ids in under.values())
+    assert all(any(r.own for r in found if r.key == key) for key in under)
+
+
 def test_benchmark_passages(spark, docs, odd_rows, empty):
     items = [("a", prose(1, 40)), ("b", "ONE"), ("b", prose(2, 15)), ("c", None), ("d", " ! "), ("e", prose(99, 20))]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
