@@ -269,6 +269,18 @@ def test_longer_lines_may_have_more_edits(spark):
     assert {r.doc_id for r in found} == expected and 10 < len(expected) < len(lines_)
 
 
+def test_versions_of_a_long_line_are_compared_in_blocks(spark):
+    """All of 60 versions are paired, but each text is sent to a block once."""
+    versions = [f"{i % 30:02d}" * 30 + "x" * (i // 30) for i in range(60)]
+    texts = spark.createDataFrame(list(enumerate(versions)), "at long, line string")
+    pairs = spark.createDataFrame([(a, b) for b in range(60) for a in range(b)], "a long, b long")
+    near = [b for b in range(60) if any(_distance(x, versions[b]) <= 1 for x in versions[:b])]
+    assert set(range(30, 60)) <= set(near) and len(near) < 59
+    for chars in (1 << 17, 500):
+        assert sorted(r.at for r in lines._near_pairs(pairs, texts, chars).collect()) == near
+    assert lines._in_blocks(pairs, texts, 1 << 17)[0].count() == 59
+
+
 def test_only_keys_that_lines_share_are_kept(spark):
     """Line numbers of several tasks, in one batch, as after reading small files together."""
     texts = {5: prose(1, 60), 9: prose(2, 60), (3 << 33) + 1: prose(1, 60) + "#", (3 << 33) + 2: prose(3, 60), (7 << 33): "short"}
