@@ -45,3 +45,14 @@ def test_repeated_keys_prices_and_ids(plain):
     assert rejected == {1: ("1", ["price"]), 2: ("1", ["price"]), 5: ("1", ["price"]), 6: ("1.50", ["id"])}
     kept = {r.bronze_ingestion_id: (r.product_name, str(r.price)) for r in typed_projection(log, ENTITIES["products"]).collect()}
     assert kept == {0: ("Lantern", "10.00"), 3: ("Lamp", "0.00"), 4: ("Lamp", "99999999.99")}
+
+
+def test_rules_are_worked_out_in_compiled_code_and_errors_only_for_payloads_that_have_some(plain):
+    # invented payloads: a sound one, one without a name and with a number beyond 32 bits, one that isn't an object
+    broken = {k: v for k, v in json.loads(_edge(id=3_000_000_000)).items() if k != "name"}
+    log = bronze(plain, [(i, ts(2), p) for i, p in enumerate([GOOD, json.dumps(broken), "7"])])
+    rejected = validate(log, ENTITIES["products"])
+    assert {r.ingestion_id: r.error_fields for r in rejected.collect()} == {1: ["id", "name"], 2: ["payload"]}
+    assert plain.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"  # the JVM interprets larger methods
+    generators = [line for line in rejected._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate " in line]
+    assert generators and not any("Field required" in line for line in generators)
