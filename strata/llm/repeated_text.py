@@ -4,8 +4,10 @@ A byte goes if any string of ``length`` bytes around it also starts elsewhere in
 the corpus. Suffix arrays find such strings, and to need no array of the whole
 corpus, the text is first cut where equal strings are sure to meet: every string
 of ``length`` bytes is assigned to its anchor, the 16 bytes inside it with the
-smallest hash. Equal strings have equal anchors, so only text around anchors that
-occur repeatedly is looked at, and all text around one anchor goes to one shard.
+smallest hash. Equal strings have equal anchors at the same distance from their
+start. That distance tells on which side of the anchor a string has half its length
+or more, and those bytes become part of its anchor. So only text around long
+anchors that occur repeatedly is looked at, and all text around one goes to one shard.
 Where an anchor is too common for that, its strings must agree in ever more bytes
 around it to share a shard.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.suffix_array import repeated_prefixes
-from strata.llm.tables import joined_if_small, staged
+from strata.llm.tables import joined_if_small, staged, temporary_tables
 
 ANCHOR_BYTES = 16
 FACTOR = 0x9E3779B97F4A7C15
@@ -29,6 +31,8 @@ FACTOR = 0x9E3779B97F4A7C15
 TEXT_AT_ONCE, SHARD_BYTES = 1 << 19, 1 << 21
 #: Pieces of text that may share a shard before more of their bytes have to agree.
 CROWD = 20_000
+#: Bits that tell which anchors may be shared, in 8 MB.
+FILTER_BITS = 1 << 26
 #: Never part of UTF-8 text.
 SEPARATOR = b"\xff"
 
@@ -50,6 +54,24 @@ def _runs(there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _extended(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(anchor, first, last, place) with the bytes added to each anchor that all its strings have after it, or before it.
+
+    Strings that start close before the anchor go on after it, the others have
+    their bytes before it; where an anchor has both kinds, they are separated.
+    """
+    half = (length - ANCHOR_BYTES + 1) // 2
+    found = []
+    for begin, size, a, b in ((0, length - half + 1, np.maximum(first, place - half + 1), last),
+                              (-half, half + ANCHOR_BYTES, first, np.minimum(last, place - half))):
+        there = a <= b
+        steps = np.array([*range(0, size - ANCHOR_BYTES, ANCHOR_BYTES), size - ANCHOR_BYTES])
+        factors = np.cumprod(np.full(len(steps), FACTOR, np.uint64))
+        anchor = (hashes[place[there, None] + begin + steps] * factors).sum(1, dtype=np.uint64)
+        found.append((anchor.view(np.int64), a[there], b[there], place[there]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """(anchor, first, last, place) of strings of ``length`` bytes by common anchor, which stands at
     place, and the starts of strings found to be repeated within a few bytes.
@@ -79,7 +101,7 @@ def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(breaks)
     last = np.append(first[1:], count) - 1
     keep = ~later[first]
-    return hashes[place[first[keep]]].view(np.int64), first[keep], last[keep], place[first[keep]], np.flatnonzero(near)
+    return *_extended(hashes, first[keep], last[keep], place[first[keep]], length), np.flatnonzero(near)
 
 
 def _covered(starts: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,6 +236,39 @@ def _thinned(parts: DataFrame, length: int, crowd: int) -> tuple[list[DataFrame]
     return repeated, left
 
 
+def _maybe_among(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose anchor isn't among ``anchors``, found without a shuffle of ``rows``."""
+    slot = F.pmod("anchor", F.lit(FILTER_BITS))
+    bits = anchors.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    place = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    there = byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), place.bitwiseAND(F.lit(7)))) != 0
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("_bucket")).where(there).select(*rows.columns)
+
+
+def _shared_anchors(keyed: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """(text_key, spans) around anchors that occur in two places at least, and the bytes (text_key, a, b) repeated close by."""
+    found = staged(_anchors(keyed, length), "anchors")
+    place = F.xxhash64("text_key", "a")  # copies of a text have the same places
+    with temporary_tables(keyed.sparkSession):
+        shared = staged(found.where("anchor is not null").groupBy("anchor").agg(F.min(place).alias("k"), F.max(place).alias("l"))
+                        .where("k != l").select("anchor"), "shared-anchors", keep=True)
+    spans = (_maybe_among(found, shared).join(joined_if_small(shared, shared.count(), 64), "anchor").distinct().groupBy("text_key")
+             .agg(F.collect_list(F.struct("anchor", "a", (F.col("b") + length).alias("end"), "place")).alias("spans")))
+    return (staged(spans, "repeated-anchors", keep=True),
+            staged(found.where("anchor is null").select("text_key", "a", "b").distinct(), "repeated-close-by", keep=True))
+
+
+def _parts(keyed: DataFrame, texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The bytes of all ``spans``, cut from one row of each text."""
+    rows, places = spans.agg(F.count("*"), F.sum(F.size("spans"))).first()
+    wanted = spans.join(texts.select("text_key", "first_id"), "text_key")
+    # most texts have no spans, and needn't be shuffled to those of the others
+    searched = keyed.join(joined_if_small(spans.select("text_key"), rows, 80), "text_key", "left_semi")
+    one_each = (searched.join(joined_if_small(wanted, rows + (places or 0), 32), "text_key").where(F.col("doc_id").eqNullSafe(F.col("first_id"))))
+    return staged(_cut(one_each), "parts", keep=True)
+
+
 def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """(text_key, copies, spans) for each text with repeated bytes; spans are sorted runs (a, b) of them.
 
@@ -221,28 +276,24 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> Da
     if it has ``length`` bytes; it is searched for once. ``crowd`` changes the work, not
     the result: see ``_thinned``.
     """
+    spark = docs.sparkSession
     keyed = docs.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("text_key"), "doc_id", "text")
-    found = staged(_anchors(keyed, length), "anchors")
-    same = found.where("anchor is not null").groupBy("anchor").agg(
-        F.min("text_key").alias("k"), F.max("text_key").alias("l"), F.min("a").alias("m"), F.max("a").alias("n")).where("k != l or m != n")
-    texts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size"))
-    texts = staged(texts, "texts")
-    spans = staged(found.join(same.select("anchor"), "anchor").distinct().groupBy("text_key")
-                   .agg(F.collect_list(F.struct("anchor", "a", (F.col("b") + length).alias("end"), "place")).alias("spans"))
-                   .join(texts.select("text_key", "first_id"), "text_key"), "repeated-anchors")
-    rows, places = spans.agg(F.count("*"), F.sum(F.size("spans"))).first()
-    one_each = (keyed.join(joined_if_small(spans, rows + (places or 0), 24), "text_key").where(F.col("doc_id").eqNullSafe(F.col("first_id"))))
-    parts = _cut(one_each)
+    texts = staged(keyed.groupBy("text_key").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size")), "texts")
+    with temporary_tables(spark):
+        spans, close_by = _shared_anchors(keyed, length)
+    with temporary_tables(spark):  # the shuffled texts go before their parts are shuffled
+        parts = _parts(keyed, texts, spans)
     crowded = staged(spans.select(F.explode("spans.anchor").alias("anchor")).groupBy("anchor").agg(F.count("*").alias("n"))
                      .where(F.col("n") > crowd).select("anchor"), "crowded-anchors")
     known: list[DataFrame] = []
     if n := crowded.count():
-        parts, crowded = staged(parts, "parts"), joined_if_small(crowded, n, 8)
+        crowded = joined_if_small(crowded, n, 8)
         known, left = _thinned(parts.join(crowded, "anchor", "left_semi"), length, crowd)
         parts = reduce(DataFrame.unionByName, [x.select("anchor", "text_key", "a", "part") for x in left],
                        parts.join(crowded, "anchor", "left_anti").select("anchor", "text_key", "a", "part"))
     covered = (reduce(DataFrame.unionByName, known, _repeats(parts, length))
-               .unionByName(found.where("anchor is null").select("text_key", "a", "b"))
+               .unionByName(close_by)
                .unionByName(texts.where("copies > 1").select("text_key", F.lit(0).cast("long").alias("a"), F.col("size").cast("long").alias("b"))))
     joined = F.aggregate(
         F.array_sort(F.collect_set(F.struct("a", "b"))), F.array().cast("array<struct<a:long,b:long>>"),
@@ -258,7 +309,8 @@ def without_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Every row stays. A null text has no bytes. Cuts may divide a character, so kept is binary.
     """
-    spans = staged(repeated_spans(docs, length), "repeated-text")
+    with temporary_tables(docs.sparkSession):
+        spans = staged(repeated_spans(docs, length), "repeated-text", keep=True)
     rows, runs = spans.agg(F.count("*"), F.sum(F.size("spans"))).first()
     found = joined_if_small(spans.select(F.col("text_key").alias("_key"), F.col("spans").alias("removed")), rows + (runs or 0), 24)
     data = F.coalesce("text", F.lit("")).cast("binary")

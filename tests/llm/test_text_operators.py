@@ -186,6 +186,21 @@ def test_repeated_text_goes_byte_for_byte(docs, odd_rows, empty):
     assert repeated_text.without_repeated_text(empty).count() == 0
 
 
+def test_a_short_phrase_in_common_is_not_searched(spark):
+    phrase = "a phrase of some thirty characters "
+    texts = [(i, i, prose(300 + i, 60) + phrase + prose(400 + i, 60)) for i in range(40)]
+    keyed = spark.createDataFrame([*texts, (40, 40, texts[0][2][100:350])], "text_key long, doc_id long, text string")
+    spans, _ = repeated_text._shared_anchors(keyed, 200)
+    assert {r.text_key for r in spans.collect()} == {0, 40}
+
+
+def test_anchors_are_filtered_without_losing_any(spark):
+    rows = spark.range(-3000, 3000).select((F.col("id") * 1_000_003).alias("anchor"), "id")
+    wanted = rows.where("id % 10 = 0")
+    left = {r.id for r in repeated_text._maybe_among(rows, wanted.select("anchor")).collect()}
+    assert left >= set(range(-3000, 3000, 10)) and len(left) < 700
+
+
 def test_a_passage_that_most_documents_share_changes_nothing(spark):
     rng, shared = random.Random(8), prose(50, 120)
     texts = [prose(100 + i, rng.randint(1, 30)) + shared[rng.choice([0, 0, 7, 90]):rng.choice([420, 500, 500])] + prose(rng.randrange(200, 204), 40)
